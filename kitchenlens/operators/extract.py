@@ -144,3 +144,24 @@ def classify_elements(elements: DataFrame, keep: list[str], zone: str = DEFAULT_
         F.when(~accepted, F.to_json("e")).alias("raw"),
         *facts,
     )
+
+
+def outcome_label(reject_reason: Column, period_minutes: Column) -> Column:
+    """'rejected', 'valid' (has a preparation time) or 'invalid' (accepted without one)."""
+    return (
+        F.when(reject_reason.isNotNull(), F.lit("rejected"))
+        .when(period_minutes.isNotNull(), F.lit("valid"))
+        .otherwise(F.lit("invalid"))
+    )
+
+
+def classify_documents(docs: DataFrame, json_col: str, keep: list[str],
+                       zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Classify order documents given as JSON text (one order per row).
+
+    Same rules as for page elements; ``pos`` is null. Adds ``outcome``.
+    """
+    elements = docs.select(*keep, F.lit(None).cast("int").alias("pos"),
+                           F.try_parse_json(F.col(json_col)).alias("e"))
+    out = classify_elements(elements, keep, zone)
+    return out.withColumn("outcome", outcome_label(F.col("reject_reason"), F.col("period_minutes")))
