@@ -11,10 +11,13 @@ from kitchenlens.functions.timeparse import (
     DEFAULT_ZONE,
     KITCHEN_TIME_PATTERN,
     duration_minutes,
+    epoch_seconds,
+    kitchen_fields,
     kitchen_time_outcome,
     parse_kitchen_utc,
     previous_business_date,
     report_name,
+    utc_from_fields,
     utc_to_local,
 )
 
@@ -22,7 +25,9 @@ __all__ = [
     "DEFAULT_ZONE",
     "KITCHEN_TIME_PATTERN",
     "duration_minutes",
+    "epoch_seconds",
     "hundredths",
+    "kitchen_fields",
     "kitchen_time_outcome",
     "mean_of_hundredths",
     "parse_kitchen_utc",
@@ -31,5 +36,6 @@ __all__ = [
     "report_name",
     "round_half_even_2dp",
     "round_ratio_half_even",
+    "utc_from_fields",
     "utc_to_local",
 ]

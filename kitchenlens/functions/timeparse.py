@@ -24,21 +24,34 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def kitchen_fields(text: Column | str) -> Column:
+    """The six clock fields of a readable text as ARRAY<INT>, else null.
+
+    Readable means: four-digit year, then month and day of one or two digits, white
+    space, then hour, minute and second of one or two digits, nothing else around.
+    """
+    text = _col(text)
+    parts = F.transform(F.split(text, r"[^0-9]+"), lambda p: p.try_cast("int"))
+    return F.when(text.rlike(KITCHEN_TIME_PATTERN), parts)
+
+
+def utc_from_fields(fields: Column) -> Column:
+    """UTC wall-clock TIMESTAMP_NTZ from clock fields; null for impossible dates or second 60."""
+    f = [F.element_at(fields, i) for i in range(1, 7)]
+    stamp = F.try_make_timestamp_ntz(f[0], f[1], f[2], f[3], f[4], f[5].cast("decimal(16,6)"))
+    return F.when(f[5] < 60, stamp)
+
+
 def parse_kitchen_utc(text: Column | str) -> Column:
     """UTC wall-clock TIMESTAMP_NTZ of a readable text, else null.
 
     Accepts unpadded fields and runs of inner white space. Rejects anything else:
     a ``T`` separator, fractions, zone letters, outer spaces, impossible calendar
     dates and second 60. The result does not depend on the session time zone.
+    For large inputs prefer staging ``kitchen_fields`` and ``utc_from_fields`` in
+    two selects so the text is split once.
     """
-    text = _col(text)
-    parts = F.split(text, r"[^0-9]+")
-    field = [F.element_at(parts, i).try_cast("int") for i in range(1, 7)]
-    stamp = F.try_make_timestamp_ntz(
-        field[0], field[1], field[2], field[3], field[4], field[5].cast("decimal(16,6)")
-    )
-    readable = text.rlike(KITCHEN_TIME_PATTERN) & (field[5] < 60)
-    return F.when(readable, stamp)
+    return utc_from_fields(kitchen_fields(text))
 
 
 def kitchen_time_outcome(text: Column | str) -> Column:
@@ -56,13 +69,24 @@ def utc_to_local(ts: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), _col(ts))
 
 
+def epoch_seconds(ts: Column | str) -> Column:
+    """Seconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ wall-clock reading.
+
+    Built from the calendar day and the clock fields, so no session time zone (and
+    no daylight-saving shift) enters the arithmetic.
+    """
+    ts = _col(ts)
+    day = F.unix_date(F.to_date(ts)).cast("long")
+    return day * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def duration_minutes(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from start to end as minutes rounded to 2 decimals.
 
     Null when either end is null; zero and negative durations are kept. Seconds
     times 5/3 never lands on a half, so the rounding is unambiguous.
     """
-    seconds = F.timestamp_diff("SECOND", _col(start), _col(end))
+    seconds = epoch_seconds(end) - epoch_seconds(start)
     return F.rint(seconds.cast("double") * 5 / 3) / 100
 
 

@@ -211,8 +211,12 @@ def kitchen_concurrency_peak(facts: DataFrame) -> DataFrame:
     """
     t = facts.where(F.col("branch_id").isNotNull() & PM.isNotNull() & (PM >= 0))
     keys = ["branch_id", "business_date"]
-    events = t.select(*keys, F.col("kitchen_received").alias("at"), F.lit(1).alias("d")).unionByName(
-        t.select(*keys, F.col("kitchen_done").alias("at"), F.lit(-1).alias("d"))
+    events = t.select(
+        *keys,
+        F.inline(F.array(
+            F.struct(F.col("kitchen_received").alias("at"), F.lit(1).alias("d")),
+            F.struct(F.col("kitchen_done").alias("at"), F.lit(-1).alias("d")),
+        )),
     )
     net = events.groupBy(*keys, "at").agg(F.sum("d").alias("d"))
     running = F.sum("d").over(

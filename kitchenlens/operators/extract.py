@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from kitchenlens.functions.timeparse import (
     DEFAULT_ZONE,
     duration_minutes,
-    parse_kitchen_utc,
+    kitchen_fields,
+    utc_from_fields,
     utc_to_local,
 )
 
@@ -51,99 +52,107 @@ KITCHEN_PATHS = {
 }
 
 
-def _member(e: Column, path: str) -> Column:
-    """The VARIANT at ``path``: SQL null when absent, a VARIANT null when the key holds null."""
-    return F.variant_get(e, path, "variant")
+# Members of an order element that classification and the fact read.
+MEMBER_PATHS = {
+    "ref": "$.reference",
+    "bd": "$.business_date",
+    "price": "$.subtotal_price",
+    "branch": "$.branch",
+    "bref": "$.branch.reference",
+    "bname": "$.branch.name_localized",
+    "meta": "$.meta",
+    "pos": "$.meta.pos",
+    "kr": KITCHEN_PATHS["received"],
+    "kd": KITCHEN_PATHS["done"],
+}
 
 
-def _kind(v: Column) -> Column:
-    """Type name of a VARIANT value ('STRING', 'VOID', 'OBJECT<...>', ...); null when absent."""
-    return F.schema_of_variant(v)
+def _m(name: str) -> Column:
+    return F.col(f"_m_{name}")
 
 
-def _is_object(v: Column) -> Column:
-    return _kind(v).startswith("OBJECT<")
+def _k(name: str) -> Column:
+    return F.col(f"_k_{name}")
 
 
-def _empty_like(v: Column) -> Column:
+def _empty_like(v: Column, kind: Column, text: Column) -> Column:
     """True for values a kitchen time treats as not given: absent, null, '', 0, false, [] or {}."""
-    kind = _kind(v)
     return (
         v.isNull()
         | (kind == "VOID")
-        | ((kind == "STRING") & (F.try_variant_get(v, "$", "string") == ""))
+        | ((kind == "STRING") & (text == ""))
         | ((kind != "STRING") & (F.try_variant_get(v, "$", "double") == 0))
         | (kind.startswith("ARRAY<") & (F.array_size(F.try_variant_get(v, "$", "array<variant>")) == 0))
         | (kind == "OBJECT<>")
     )
 
 
-def kitchen_reading(v: Column) -> tuple[Column, Column]:
-    """(UTC timestamp or null, bad flag) of one kitchen time VARIANT."""
-    text = F.when(_kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
-    utc = parse_kitchen_utc(text)
-    bad = ~_empty_like(v) & utc.isNull()
-    return F.when(~_empty_like(v), utc), bad
+def classify_elements(elements: DataFrame, keep: list[str], zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Turn element rows (``keep`` columns plus ``pos`` and VARIANT ``e``) into outcome rows.
 
+    Output: ``keep``, ``pos``, ``reject_reason`` (null when accepted), ``raw`` (the
+    element as JSON text, only for rejects) and the eight fact columns (null for rejects).
 
-def reject_reason(e: Column) -> Column:
-    """Why an order element cannot be extracted, or null when it is accepted."""
-    branch = _member(e, "$.branch")
-    missing = (
-        _member(e, "$.reference").isNull()
-        | _member(e, "$.business_date").isNull()
-        | _member(e, "$.subtotal_price").isNull()
-        | ~_is_object(branch)
-        | _member(e, "$.branch.reference").isNull()
-        | _member(e, "$.branch.name_localized").isNull()
+    The work is staged so each JSON member is looked up once and each derived value
+    computed once: every stage reads the columns of the one before. The last stage
+    emits its row through ``inline``, which keeps the optimizer from copying the
+    classification into later filters.
+    """
+    e = F.col("e")
+    base = [*keep, "pos"]
+    members = elements.select(
+        *base, "e", *[F.variant_get(e, path, "variant").alias(f"_m_{n}") for n, path in MEMBER_PATHS.items()]
     )
-    meta = _member(e, "$.meta")
-    pos = _member(e, "$.meta.pos")
-    bad_meta = (meta.isNotNull() & ~_is_object(meta)) | (
-        _is_object(meta) & pos.isNotNull() & ~_is_object(pos)
+    kinds = members.select(
+        "*", *[F.schema_of_variant(_m(n)).alias(f"_k_{n}") for n in ("branch", "meta", "pos", "kr", "kd")]
     )
-    _, bad_received = kitchen_reading(_member(e, KITCHEN_PATHS["received"]))
-    _, bad_done = kitchen_reading(_member(e, KITCHEN_PATHS["done"]))
-    return (
+    texts = kinds.select(
+        "*",
+        *[F.when(_k(n) == "STRING", F.try_variant_get(_m(n), "$", "string")).alias(f"_t_{n}")
+          for n in ("kr", "kd")],
+    )
+    fields = texts.select(
+        "*",
+        *[_empty_like(_m(n), _k(n), F.col(f"_t_{n}")).alias(f"_e_{n}") for n in ("kr", "kd")],
+        *[kitchen_fields(F.col(f"_t_{n}")).alias(f"_f_{n}") for n in ("kr", "kd")],
+    )
+    readings = fields.select(
+        "*", *[utc_from_fields(F.col(f"_f_{n}")).alias(f"_u_{n}") for n in ("kr", "kd")]
+    )
+    missing = (
+        _m("ref").isNull() | _m("bd").isNull() | _m("price").isNull()
+        | ~F.coalesce(_k("branch").startswith("OBJECT<"), F.lit(False))
+        | _m("bref").isNull() | _m("bname").isNull()
+    )
+    meta_obj = F.coalesce(_k("meta").startswith("OBJECT<"), F.lit(False))
+    pos_obj = F.coalesce(_k("pos").startswith("OBJECT<"), F.lit(False))
+    bad_meta = (_m("meta").isNotNull() & ~meta_obj) | (meta_obj & _m("pos").isNotNull() & ~pos_obj)
+    bad_time = (~F.col("_e_kr") & F.col("_u_kr").isNull()) | (~F.col("_e_kd") & F.col("_u_kd").isNull())
+    reason = (
         F.when(missing, F.lit(MISSING_KEY))
         .when(bad_meta, F.lit(BAD_META))
-        .when(bad_received | bad_done, F.lit(BAD_TIMESTAMP))
+        .when(bad_time, F.lit(BAD_TIMESTAMP))
     )
-
-
-def fact_columns(e: Column, zone: str = DEFAULT_ZONE) -> dict[str, Column]:
-    """The eight order-fact expressions of an accepted element, in report order."""
-    received_utc, _ = kitchen_reading(_member(e, KITCHEN_PATHS["received"]))
-    done_utc, _ = kitchen_reading(_member(e, KITCHEN_PATHS["done"]))
-    return {
-        "order_ref": F.try_variant_get(e, "$.reference", "bigint"),
-        "branch_id": F.try_variant_get(e, "$.branch.reference", "string"),
-        "branch_name": F.try_variant_get(e, "$.branch.name_localized", "string"),
-        "exc_vat_price": F.try_variant_get(e, "$.subtotal_price", "double"),
-        "business_date": F.try_variant_get(e, "$.business_date", "date"),
-        "kitchen_received": utc_to_local(received_utc, zone),
-        "kitchen_done": utc_to_local(done_utc, zone),
-        "period_minutes": duration_minutes(received_utc, done_utc),
+    reasoned = readings.select("*", reason.alias("reject_reason"))
+    ok = F.col("reject_reason").isNull()
+    received = F.when(~F.col("_e_kr"), F.col("_u_kr"))
+    done = F.when(~F.col("_e_kd"), F.col("_u_kd"))
+    facts = {
+        "order_ref": F.try_variant_get(_m("ref"), "$", "bigint"),
+        "branch_id": F.try_variant_get(_m("bref"), "$", "string"),
+        "branch_name": F.try_variant_get(_m("bname"), "$", "string"),
+        "exc_vat_price": F.try_variant_get(_m("price"), "$", "double"),
+        "business_date": F.try_variant_get(_m("bd"), "$", "date"),
+        "kitchen_received": utc_to_local(received, zone),
+        "kitchen_done": utc_to_local(done, zone),
+        "period_minutes": duration_minutes(received, done),
     }
-
-
-def classify_elements(elements: DataFrame, keep: list[str], zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Turn element rows (``keep`` columns plus ``pos`` and VARIANT ``e``) into outcome rows.
-
-    Output: ``keep``, ``pos``, ``reject_reason`` (null when accepted), ``raw`` (the
-    element as JSON text, only for rejects) and the eight fact columns (null for rejects).
-    """
-    reason = reject_reason(F.col("e"))
-    staged = elements.select(*keep, "pos", "e", reason.alias("reject_reason"))
-    accepted = F.col("reject_reason").isNull()
-    facts = [F.when(accepted, c).alias(name) for name, c in fact_columns(F.col("e"), zone).items()]
-    return staged.select(
-        *keep,
-        "pos",
-        "reject_reason",
-        F.when(~accepted, F.to_json("e")).alias("raw"),
-        *facts,
+    row = F.struct(
+        F.col("reject_reason").alias("reject_reason"),
+        F.when(~ok, F.to_json(e)).alias("raw"),
+        *[F.when(ok, c).alias(name) for name, c in facts.items()],
     )
+    return reasoned.select(*base, F.inline(F.array(row)))
 
 
 def outcome_label(reject_reason: Column, period_minutes: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kitchenlens.functions.timeparse import DEFAULT_ZONE
 from kitchenlens.operators.extract import FACT_COLUMNS, UNPARSEABLE_PAGE, classify_elements
 from kitchenlens.operators.runs import latest_runs
+from kitchenlens.session import spread
 from kitchenlens.sources.pages import PAGE_UNPARSEABLE, label_pages, page_elements
 
 # Columns that tag each element with where it came from. ``run_date`` is the
@@ -30,7 +31,7 @@ def all_order_outcomes(pages: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
     Columns: ORIGIN, ``pos``, ``reject_reason``, ``raw`` and the eight fact columns.
     """
-    labelled = label_pages(_origin(pages))
+    labelled = label_pages(_origin(spread(pages, "run_id", "page")))
     outcomes = classify_elements(page_elements(labelled, ORIGIN), ORIGIN, zone)
     return outcomes.dropDuplicates(["run_id", "page", "pos"])
 

@@ -11,9 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitchenlens.functions.timeparse import DEFAULT_ZONE, duration_minutes, parse_kitchen_utc, utc_to_local
+from kitchenlens.functions.timeparse import (
+    DEFAULT_ZONE,
+    duration_minutes,
+    kitchen_fields,
+    utc_from_fields,
+    utc_to_local,
+)
 from kitchenlens.operators.extract import FACT_COLUMNS
 from kitchenlens.operators.versions import REPORTABLE_STATUS, current_versions
+from kitchenlens.session import spread
 
 MISSING_BRANCH = "missing_branch"
 BAD_TIMESTAMP = "bad_timestamp"
@@ -48,34 +55,44 @@ def order_outcomes(current: DataFrame, lookup: DataFrame, zone: str = DEFAULT_ZO
     """Classify current reportable versions: facts for accepted ones, a reason for the rest.
 
     Output: the eight fact columns, ``updated_at``, ``branch_key`` and ``reject_reason``
-    (null when accepted).
+    (null when accepted). Texts are split once and parsed once in staged selects; the
+    result row leaves through ``inline`` so later filters do not re-run the parsing.
     """
-    rec_text, done_text = KITCHEN_TEXTS["received"], KITCHEN_TEXTS["done"]
-    rec_utc, done_utc = parse_kitchen_utc(rec_text), parse_kitchen_utc(done_text)
     joined = current.join(lookup.withColumn("_known", F.lit(True)), "branch_key", "left")
-    bad_time = (~_empty_text(rec_text) & rec_utc.isNull()) | (~_empty_text(done_text) & done_utc.isNull())
+    texts = joined.select(
+        "*",
+        KITCHEN_TEXTS["received"].alias("_t_kr"),
+        KITCHEN_TEXTS["done"].alias("_t_kd"),
+    )
+    fields = texts.select("*", *[kitchen_fields(F.col(f"_t_{n}")).alias(f"_f_{n}") for n in ("kr", "kd")])
+    readings = fields.select("*", *[utc_from_fields(F.col(f"_f_{n}")).alias(f"_u_{n}") for n in ("kr", "kd")])
+    bad_time = (~_empty_text(F.col("_t_kr")) & F.col("_u_kr").isNull()) | (
+        ~_empty_text(F.col("_t_kd")) & F.col("_u_kd").isNull()
+    )
     reason = (
         F.when(F.col("_known").isNull(), F.lit(MISSING_BRANCH))
         .when(bad_time, F.lit(BAD_TIMESTAMP))
     )
-    return joined.select(
+    rec_utc, done_utc = F.col("_u_kr"), F.col("_u_kd")
+    row = F.struct(
         F.col("reference").alias("order_ref"),
-        "branch_id",
-        "branch_name",
+        F.col("branch_id").alias("branch_id"),
+        F.col("branch_name").alias("branch_name"),
         F.col("subtotal_price").alias("exc_vat_price"),
-        "business_date",
+        F.col("business_date").alias("business_date"),
         utc_to_local(rec_utc, zone).alias("kitchen_received"),
         utc_to_local(done_utc, zone).alias("kitchen_done"),
         duration_minutes(rec_utc, done_utc).alias("period_minutes"),
-        "updated_at",
-        "branch_key",
+        F.col("updated_at").alias("updated_at"),
+        F.col("branch_key").alias("branch_key"),
         reason.alias("reject_reason"),
     )
+    return readings.select(F.inline(F.array(row)))
 
 
 def classify_current(orders: DataFrame, branches: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Current reportable versions of ``orders`` with facts and reject reasons."""
-    current = current_versions(orders).where(F.col("status") == REPORTABLE_STATUS)
+    current = current_versions(spread(orders, "reference")).where(F.col("status") == REPORTABLE_STATUS)
     return order_outcomes(current, branch_lookup(branches), zone)
 
 

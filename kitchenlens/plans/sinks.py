@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenlens.operators.summary import PCT_HEADER
@@ -56,18 +56,17 @@ def write_dates(
     ``sort_by`` orders rows inside each date. Small tables (summaries) are written as
     one sorted file per date; large ones (order details) with ``range_sorted`` are
     range-partitioned on (date, sort keys) so a busy day is written by many tasks
-    while files still follow the order.
+    while files still follow the order. Callers pass persisted or checkpointed
+    frames, so listing the dates present before the write is cheap.
     """
     df = _to_disk_names(df)
-    seen = Observation("written_dates")
-    df = df.observe(seen, F.collect_set(DATE_COL).alias("dates"))
+    present = {r[0] for r in df.select(DATE_COL).distinct().collect()}
     sort_by = [PCT_HEADER if c == "pct_delayed_orders" else c for c in sort_by]
     if range_sorted:
         laid_out = df.repartitionByRange(DATE_COL, *sort_by).sortWithinPartitions(DATE_COL, *sort_by)
     else:
         laid_out = df.repartition(DATE_COL).sortWithinPartitions(DATE_COL, *sort_by)
     _writer(laid_out, fmt).partitionBy(DATE_COL).save(path)
-    present = set(seen.get.get("dates") or [])
     empty = df.sparkSession.createDataFrame([], df.drop(DATE_COL).schema)
     for day in sorted(set(dates) - present):
         empty.write.mode("overwrite").format(fmt).options(
