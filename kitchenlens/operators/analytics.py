@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from kitchenlens.functions.rounding import hundredths, mean_of_hundredths, percent_2dp
 from kitchenlens.operators.summary import DEFAULT_THRESHOLD
 
-PM = F.col("period_minutes")
+def _pm() -> Column:
+    return F.col("period_minutes")
 
 
 def timed(facts: DataFrame, need_branch: bool = True) -> DataFrame:
     """Facts with a preparation time (and a branch code when ``need_branch``)."""
-    cond = PM.isNotNull()
+    cond = _pm().isNotNull()
     if need_branch:
         cond = cond & F.col("branch_id").isNotNull()
     return facts.where(cond)
@@ -34,8 +35,8 @@ def hourly_kitchen_load(facts: DataFrame, threshold: float = DEFAULT_THRESHOLD)
     """Per branch and local hour of ticket receipt: timed orders, late ones and mean minutes."""
     return timed(facts).groupBy("branch_id", F.hour("kitchen_received").alias("hour")).agg(
         F.count(F.lit(1)).alias("valid_orders"),
-        F.count_if(PM > threshold).alias("delayed_orders"),
-        F.avg(PM).alias("mean_minutes"),
+        F.count_if(_pm() > threshold).alias("delayed_orders"),
+        F.avg(_pm()).alias("mean_minutes"),
     )
 
 
@@ -51,7 +52,7 @@ def duration_bin(m: Column, width: int = 5, cap: int = 120) -> Column:
 
 def duration_histogram(facts: DataFrame) -> DataFrame:
     """Per branch, orders per five-minute bin of preparation time and each bin's share."""
-    counts = timed(facts).groupBy("branch_id", duration_bin(PM).alias("bin_start")).agg(
+    counts = timed(facts).groupBy("branch_id", duration_bin(_pm()).alias("bin_start")).agg(
         F.count(F.lit(1)).alias("orders")
     )
     branch_total = F.sum("orders").over(Window.partitionBy("branch_id"))
@@ -87,10 +88,10 @@ def period_summary(facts: DataFrame, period: Column, name: str,
     named = facts.where(F.col("branch_id").isNotNull() & F.col("branch_name").isNotNull())
     m = named.groupBy(period.alias(name), "branch_id", "branch_name").agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.count_if(PM.isNull()).alias("invalid_orders"),
-        F.count(PM).alias("valid_orders"),
-        F.count_if(PM > threshold).alias("delayed_orders"),
-        F.sum(hundredths(PM)).alias("_h"),
+        F.count_if(_pm().isNull()).alias("invalid_orders"),
+        F.count(_pm()).alias("valid_orders"),
+        F.count_if(_pm() > threshold).alias("delayed_orders"),
+        F.sum(hundredths(_pm())).alias("_h"),
     )
     return m.select(
         name,
@@ -123,9 +124,9 @@ def monthly_chain_summary(facts: DataFrame, threshold: float = DEFAULT_THRESHOLD
     month = F.trunc("business_date", "month").alias("month")
     per_branch = facts.groupBy(month, "branch_id").agg(
         F.count(F.lit(1)).alias("_t"),
-        F.count(PM).alias("_v"),
-        F.count_if(PM > threshold).alias("_d"),
-        F.sum(hundredths(PM)).alias("_h"),
+        F.count(_pm()).alias("_v"),
+        F.count_if(_pm() > threshold).alias("_d"),
+        F.sum(hundredths(_pm())).alias("_h"),
     )
     m = per_branch.groupBy("month").agg(
         F.sum("_t").cast("long").alias("total_orders"),
@@ -193,8 +194,8 @@ def price_band_delay(facts: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
     """Delayed share and mean minutes of timed orders per band of price before tax."""
     m = timed(facts, need_branch=False).groupBy(price_band(F.col("exc_vat_price")).alias("band")).agg(
         F.count(F.lit(1)).alias("valid_orders"),
-        F.count_if(PM > threshold).alias("delayed_orders"),
-        F.avg(PM).alias("mean_minutes"),
+        F.count_if(_pm() > threshold).alias("delayed_orders"),
+        F.avg(_pm()).alias("mean_minutes"),
     )
     return m.select(
         "band", "valid_orders", "delayed_orders",
@@ -209,7 +210,7 @@ def kitchen_concurrency_peak(facts: DataFrame) -> DataFrame:
     per instant first, so equal instants close before they open and the running
     total at an instant is exactly the number of open tickets there.
     """
-    t = facts.where(F.col("branch_id").isNotNull() & PM.isNotNull() & (PM >= 0))
+    t = facts.where(F.col("branch_id").isNotNull() & _pm().isNotNull() & (_pm() >= 0))
     keys = ["branch_id", "business_date"]
     events = t.select(
         *keys,
@@ -240,7 +241,7 @@ def duration_percentiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` merges mergeable quantile sketches, with rank error at most
     n / accuracy, so a busy branch never gathers its values in one place.
     """
-    q = F.percentile_approx(PM, [0.5, 0.9, 0.95], accuracy)
+    q = F.percentile_approx(_pm(), [0.5, 0.9, 0.95], accuracy)
     m = timed(facts).groupBy("branch_id").agg(F.count(F.lit(1)).alias("valid_orders"), q.alias("_q"))
     return m.select(
         "branch_id", "valid_orders",

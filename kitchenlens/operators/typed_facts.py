@@ -29,9 +29,10 @@ BAD_TIMESTAMP = "bad_timestamp"
 # while it stays under this bound.
 BRANCH_BROADCAST_ROWS = 100_000
 
+# Where the typed table keeps the kitchen clock texts.
 KITCHEN_TEXTS = {
-    "received": F.col("meta.pos.kitchen_received_at"),
-    "done": F.col("meta.pos.kitchen_done_at"),
+    "received": "meta.pos.kitchen_received_at",
+    "done": "meta.pos.kitchen_done_at",
 }
 
 
@@ -61,8 +62,8 @@ def order_outcomes(current: DataFrame, lookup: DataFrame, zone: str = DEFAULT_ZO
     joined = current.join(lookup.withColumn("_known", F.lit(True)), "branch_key", "left")
     texts = joined.select(
         "*",
-        KITCHEN_TEXTS["received"].alias("_t_kr"),
-        KITCHEN_TEXTS["done"].alias("_t_kd"),
+        F.col(KITCHEN_TEXTS["received"]).alias("_t_kr"),
+        F.col(KITCHEN_TEXTS["done"]).alias("_t_kd"),
     )
     fields = texts.select("*", *[kitchen_fields(F.col(f"_t_{n}")).alias(f"_f_{n}") for n in ("kr", "kd")])
     readings = fields.select("*", *[utc_from_fields(F.col(f"_f_{n}")).alias(f"_u_{n}") for n in ("kr", "kd")])
