@@ -6,7 +6,10 @@ lazy DataFrame; see ``kitchenlens.operators.runs`` for the operators.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kitchenlens.operators import runs as ops
 from kitchenlens.sources.tables import read_table
@@ -58,3 +61,30 @@ def attempt_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages landed more than once within one run."""
     return ops.duplicate_landed_pages(read_table(spark, data_dir, "order_pages"))
+
+
+def fetch_day(spark: SparkSession, base_url: str, day: dt.date, landing_dir: str, run_id: int,
+              account_id: int, status: int = 4, delay_s: float = 2.0, max_attempts: int = 3,
+              backoff_s: float = 4.0, parallelism: int = 1, token_env: str = "ORDERS_API_TOKEN") -> None:
+    """Fetch one business day from the orders API and append every response to ``landing_dir``.
+
+    The source is read once and landed, because each read of it calls the API again.
+    Rows carry ``run_id`` and ``account_id`` in the order_pages layout, so the page
+    audit and the reports read them like any other run.
+    """
+    from kitchenlens.sources.orders_api import register
+
+    register(spark)
+    pages = (
+        spark.read.format("kitchen_orders_api")
+        .option("base_url", base_url).option("business_date", day.isoformat())
+        .option("status", str(status)).option("delay_s", str(delay_s))
+        .option("max_attempts", str(max_attempts)).option("backoff_s", str(backoff_s))
+        .option("parallelism", str(parallelism)).option("token_env", token_env)
+        .load()
+    )
+    landed = pages.select(
+        F.lit(run_id).cast("long").alias("run_id"), F.lit(account_id).cast("long").alias("account_id"),
+        "business_date", "page", "http_status", "attempts", "fetched_at", "body",
+    )
+    landed.write.mode("append").parquet(landing_dir)

@@ -9,6 +9,7 @@ that setting gets a fresh temporary folder, as in tests.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -69,3 +70,23 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for Python data sources).
+
+    Workers of a cluster where the package is installed already import it; otherwise
+    a zip of the package is added to the session once with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="kitchenlens-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "kitchenlens"), "zip",
+                                  os.path.dirname(pkg_dir), os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
