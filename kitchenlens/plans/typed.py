@@ -300,3 +300,32 @@ def merge_order_updates(spark: SparkSession, data_dir: str,
     merge_into_fact_store(spark, store_dir, batch, branches, zone)
     merge_into_fact_store(spark, store_dir, batch, branches, zone)
     return spark.read.parquet(store_dir).select(*FACT_COLUMNS, "updated_at")
+
+
+def reconcile_till_with_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per business date and branch code: orders in the till's facts against the API pages.
+
+    The two feeds number orders differently, so they are compared as counts: the
+    till's current reportable orders and the accepted orders of the used API pages
+    (an order listed on two pages counted once), with their difference. One row per
+    date and code seen in either feed.
+    """
+    from kitchenlens.operators.page_orders import accepted_orders
+    from kitchenlens.operators.page_orders import order_outcomes as page_outcomes
+
+    till = facts(spark, data_dir).where(F.col("branch_id").isNotNull()).groupBy(
+        "business_date", F.col("branch_id").alias("branch_code")
+    ).agg(F.count(F.lit(1)).alias("till_orders"))
+    runs, pages = read_table(spark, data_dir, "fetch_runs"), read_table(spark, data_dir, "order_pages")
+    listed = (
+        accepted_orders(page_outcomes(runs, pages))
+        .where(F.col("branch_id").isNotNull() & F.col("order_ref").isNotNull())
+        .select(F.col("run_date").alias("business_date"), F.col("branch_id").alias("branch_code"), "order_ref")
+        .distinct()
+        .groupBy("business_date", "branch_code").agg(F.count(F.lit(1)).alias("page_orders"))
+    )
+    both = till.join(listed, ["business_date", "branch_code"], "full")
+    t = F.coalesce("till_orders", F.lit(0)).cast("long")
+    p = F.coalesce("page_orders", F.lit(0)).cast("long")
+    return both.select("business_date", "branch_code", t.alias("till_orders"), p.alias("page_orders"),
+                       (t - p).alias("difference"))
