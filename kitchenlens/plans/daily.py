@@ -91,6 +91,7 @@ class DailyReport:
     rejects: DataFrame
     audit: DataFrame
     accepted: DataFrame
+    outcomes: DataFrame
 
 
 def build_daily_report(
@@ -128,6 +129,7 @@ def build_daily_report(
         rejects=quarantine(runs, pages, zone, outcomes),
         audit=audit_fetched_pages(used_runs, pages),
         accepted=accepted,
+        outcomes=outcomes,
     )
 
 
@@ -174,16 +176,18 @@ def run_daily_report(
     threshold: float = DEFAULT_THRESHOLD,
     zone: str = DEFAULT_ZONE,
     fmt: str = "parquet",
+    report: DailyReport | None = None,
 ) -> DailyReport | None:
     """Produce and write the report for ``as_of``; None when the day has no timed order.
 
     Writes the summary, the order listings and the quarantine under ``out_dir``,
-    replacing only D. The day's accepted orders are persisted once so the checks and
-    the four writes share one extraction.
+    replacing only D. The day's element outcomes are persisted once so the checks and
+    the four writes share one extraction. ``report`` passes an already planned report.
     """
-    report = build_daily_report(spark, data_dir, as_of, layout, threshold, zone)
+    if report is None:
+        report = build_daily_report(spark, data_dir, as_of, layout, threshold, zone)
     check_fetch_complete(report, allow_partial)
-    report.accepted.persist(StorageLevel.MEMORY_AND_DISK)
+    report.outcomes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if not has_reportable_orders(report.accepted):
             return None
@@ -201,7 +205,7 @@ def run_daily_report(
         write_dates(_with_partition(report.rejects, day), os.path.join(out_dir, QUARANTINE_TABLE),
                     [day], ["run_id", "page", "pos"], fmt, True)
     finally:
-        report.accepted.unpersist()
+        report.outcomes.unpersist()
     return report
 
 
@@ -212,11 +216,13 @@ def read_written(spark: SparkSession, out_dir: str, table: str, day: dt.date,
 
 
 def _written_or_plan(spark: SparkSession, data_dir: str, as_of: dt.date, layout: str,
-                     table: str, plan: DataFrame) -> DataFrame:
+                     table: str, pick) -> DataFrame:
     """Run the job and read ``table`` back; a day without timed orders writes nothing,
     so its rows are then the planned ones (empty for the summaries)."""
+    planned = build_daily_report(spark, data_dir, as_of, layout)
     out = new_output_dir(spark, f"daily-{layout}")
-    report = run_daily_report(spark, data_dir, out, as_of, layout, allow_partial=True)
+    report = run_daily_report(spark, data_dir, out, as_of, layout, allow_partial=True, report=planned)
+    plan = pick(planned)
     if report is None:
         return plan
     return read_written(spark, out, table, report.business_date).select(*plan.columns)
@@ -228,33 +234,28 @@ def daily_kitchen_report_v2(spark: SparkSession, data_dir: str,
 
     Runs the whole job (partial fetches allowed) and returns the summary as written.
     """
-    plan = build_daily_report(spark, data_dir, as_of, "v2").summary
-    return _written_or_plan(spark, data_dir, as_of, "v2", SUMMARY_TABLE, plan)
+    return _written_or_plan(spark, data_dir, as_of, "v2", SUMMARY_TABLE, lambda r: r.summary)
 
 
 def daily_kitchen_report_v1(spark: SparkSession, data_dir: str,
                             as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The older summary over timed orders only, as written by the v1 layout."""
-    plan = build_daily_report(spark, data_dir, as_of, "v1").summary
-    return _written_or_plan(spark, data_dir, as_of, "v1", SUMMARY_TABLE, plan)
+    return _written_or_plan(spark, data_dir, as_of, "v1", SUMMARY_TABLE, lambda r: r.summary)
 
 
 def valid_order_details(spark: SparkSession, data_dir: str,
                         as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The day's timed orders in API listing order, as written to the valid-orders table."""
-    plan = build_daily_report(spark, data_dir, as_of, "v2").valid_orders
-    return _written_or_plan(spark, data_dir, as_of, "v2", VALID_TABLE, plan)
+    return _written_or_plan(spark, data_dir, as_of, "v2", VALID_TABLE, lambda r: r.valid_orders)
 
 
 def invalid_order_details(spark: SparkSession, data_dir: str,
                           as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The day's accepted orders lacking a kitchen time, as written to the invalid-orders table."""
-    plan = build_daily_report(spark, data_dir, as_of, "v2").invalid_orders
-    return _written_or_plan(spark, data_dir, as_of, "v2", INVALID_TABLE, plan)
+    return _written_or_plan(spark, data_dir, as_of, "v2", INVALID_TABLE, lambda r: r.invalid_orders)
 
 
 def legacy_code_merge_report(spark: SparkSession, data_dir: str,
                              as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The older summary that merges metrics on the branch code alone (rows multiply on renames)."""
-    report = build_daily_report(spark, data_dir, as_of, "legacy")
-    return report.summary
+    return build_daily_report(spark, data_dir, as_of, "legacy").summary

@@ -54,14 +54,24 @@ def write_dates(
     """Replace the ``dates`` partitions of the dataset at ``path`` with the rows of ``df``.
 
     ``sort_by`` orders rows inside each date. Small tables (summaries) are written as
-    one sorted file per date; large ones (order details) with ``range_sorted`` are
-    range-partitioned on (date, sort keys) so a busy day is written by many tasks
-    while files still follow the order. Callers pass persisted or checkpointed
+    one sorted file per date. Large ones (order details, ``range_sorted``) keep many
+    writing tasks: across several dates they are range-partitioned on (date, sort
+    keys); for one date each task writes its rows sorted, and the ``position``
+    column carries the listing order. Callers pass persisted or checkpointed
     frames, so listing the dates present before the write is cheap.
     """
     df = _to_disk_names(df)
-    present = {r[0] for r in df.select(DATE_COL).distinct().collect()}
     sort_by = [PCT_HEADER if c == "pct_delayed_orders" else c for c in sort_by]
+    options = {"header": "true"} if fmt == "csv" else {}
+    if len(dates) == 1:
+        # One date: overwrite its partition folder, which also clears it when there are no rows.
+        day = dates[0]
+        rows = df.where(F.col(DATE_COL) == F.lit(day)).drop(DATE_COL)
+        laid_out = rows if range_sorted else rows.coalesce(1)
+        (laid_out.sortWithinPartitions(*sort_by).write.mode("overwrite").format(fmt)
+         .options(**options).save(partition_path(path, day)))
+        return
+    present = {r[0] for r in df.select(DATE_COL).distinct().collect()}
     if range_sorted:
         laid_out = df.repartitionByRange(DATE_COL, *sort_by).sortWithinPartitions(DATE_COL, *sort_by)
     else:
@@ -69,9 +79,7 @@ def write_dates(
     _writer(laid_out, fmt).partitionBy(DATE_COL).save(path)
     empty = df.sparkSession.createDataFrame([], df.drop(DATE_COL).schema)
     for day in sorted(set(dates) - present):
-        empty.write.mode("overwrite").format(fmt).options(
-            **({"header": "true"} if fmt == "csv" else {})
-        ).save(partition_path(path, day))
+        empty.write.mode("overwrite").format(fmt).options(**options).save(partition_path(path, day))
 
 
 def read_dataset(spark: SparkSession, path: str, fmt: str = "parquet",

@@ -40,12 +40,13 @@ def label_pages(pages: DataFrame) -> DataFrame:
     """Add ``data`` (the order array or null) and ``page_status`` to landed page rows.
 
     Parsing is a narrow, per-row step: no shuffle, and the body is only parsed for
-    status-200 rows.
+    status-200 rows. The parsed array leaves through ``inline``, so filters on it or
+    on the label (the page-status filter, the non-empty check Spark adds before an
+    explode) stay above the parse instead of being pushed down with a copy of it.
     """
     data = F.when(F.col("http_status") == 200, data_array(body_document(F.col("body"))))
-    return pages.withColumn("data", data).withColumn(
-        "page_status", page_status(F.col("http_status"), F.col("data"))
-    )
+    parsed = pages.select("*", F.inline(F.array(F.struct(data.alias("data")))))
+    return parsed.withColumn("page_status", page_status(F.col("http_status"), F.col("data")))
 
 
 def page_elements(labelled: DataFrame, keep: list[str]) -> DataFrame:
