@@ -49,6 +49,7 @@ VALID_TABLE = "valid_orders"
 INVALID_TABLE = "invalid_orders"
 DETAIL_TABLE_V1 = "detailed_orders"
 QUARANTINE_TABLE = "quarantine"
+REPORT_INDEX_TABLE = "reports"
 
 
 class IncompleteFetchError(RuntimeError):
@@ -166,6 +167,23 @@ def _restore_detail(df: DataFrame) -> DataFrame:
     return df
 
 
+def _report_index(report: DailyReport) -> DataFrame:
+    """One row naming the day's report, with the run's element counts (the report's run log)."""
+    ok = F.col("reject_reason").isNull()
+    timed = F.col("period_minutes").isNotNull()
+    return report.outcomes.agg(
+        F.count(F.lit(1)).alias("elements"),
+        F.count_if(~ok).alias("rejected"),
+        F.count_if(ok & timed).alias("valid"),
+        F.count_if(ok & ~timed).alias("invalid"),
+    ).select(
+        F.lit(report.business_date).alias("business_date"),
+        F.lit(report.name).alias("report_name"),
+        F.lit(report.layout).alias("layout"),
+        "elements", "rejected", "valid", "invalid",
+    )
+
+
 def run_daily_report(
     spark: SparkSession,
     data_dir: str,
@@ -180,8 +198,9 @@ def run_daily_report(
 ) -> DailyReport | None:
     """Produce and write the report for ``as_of``; None when the day has no timed order.
 
-    Writes the summary, the order listings and the quarantine under ``out_dir``,
-    replacing only D. The day's element outcomes are persisted once so the checks and
+    Writes the summary, the order listings, the quarantine and a one-row index
+    naming the report (kitchen_performance_report_<D>) under ``out_dir``, replacing
+    only D. The day's element outcomes are persisted once so the checks and
     the four writes share one extraction. ``report`` passes an already planned report.
     """
     if report is None:
@@ -204,6 +223,8 @@ def run_daily_report(
                         os.path.join(out_dir, INVALID_TABLE), [day], ["position"], fmt, True)
         write_dates(_with_partition(report.rejects, day), os.path.join(out_dir, QUARANTINE_TABLE),
                     [day], ["run_id", "page", "pos"], fmt, True)
+        write_dates(_report_index(report), os.path.join(out_dir, REPORT_INDEX_TABLE), [day],
+                    ["report_name"], fmt)
     finally:
         report.outcomes.unpersist()
     return report

@@ -65,7 +65,8 @@ def duplicate_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_day(spark: SparkSession, base_url: str, day: dt.date, landing_dir: str, run_id: int,
               account_id: int, status: int = 4, delay_s: float = 2.0, max_attempts: int = 3,
-              backoff_s: float = 4.0, parallelism: int = 1, token_env: str = "ORDERS_API_TOKEN") -> None:
+              backoff_s: float = 4.0, parallelism: int = 1, token_env: str = "ORDERS_API_TOKEN",
+              only_pages: list[int] | None = None) -> None:
     """Fetch one business day from the orders API and append every response to ``landing_dir``.
 
     The source is read once and landed, because each read of it calls the API again.
@@ -81,6 +82,7 @@ def fetch_day(spark: SparkSession, base_url: str, day: dt.date, landing_dir: str
         .option("status", str(status)).option("delay_s", str(delay_s))
         .option("max_attempts", str(max_attempts)).option("backoff_s", str(backoff_s))
         .option("parallelism", str(parallelism)).option("token_env", token_env)
+        .option("only_pages", ",".join(str(p) for p in only_pages or []))
         .load()
     )
     landed = pages.select(
@@ -88,3 +90,30 @@ def fetch_day(spark: SparkSession, base_url: str, day: dt.date, landing_dir: str
         "business_date", "page", "http_status", "attempts", "fetched_at", "body",
     )
     landed.write.mode("append").parquet(landing_dir)
+
+
+def queue_unfetched_days(spark: SparkSession, data_dir: str, queue_dir: str) -> DataFrame:
+    """Append the account-days that have no usable fetch to the fetch queue at ``queue_dir``."""
+    days = unfetched_account_days(spark, data_dir).withColumn("queued_at", F.localtimestamp())
+    days.write.mode("append").parquet(queue_dir)
+    return spark.read.parquet(queue_dir)
+
+
+def resume_fetches(spark: SparkSession, data_dir: str, base_url_of, landing_dir: str,
+                   next_run_id: int, **fetch_options) -> int:
+    """Refetch only the pages each account-day's newest run lacks; pages already ok are kept.
+
+    ``base_url_of(account_id)`` gives the API address (and credentials live in the
+    executor environment). The work list is one row per missing page, grouped per
+    account-day on the driver; every group becomes one fetch run. Returns the next
+    free run id.
+    """
+    todo = resume_order_fetch(spark, data_dir).groupBy("account_id", "business_date").agg(
+        F.sort_array(F.collect_set("page")).alias("pages")
+    )
+    for row in todo.orderBy("account_id", "business_date").toLocalIterator():
+        fetch_day(spark, base_url_of(row.account_id), row.business_date, landing_dir,
+                  run_id=next_run_id, account_id=row.account_id, only_pages=list(row.pages),
+                  **fetch_options)
+        next_run_id += 1
+    return next_run_id

@@ -13,7 +13,8 @@ Options: ``base_url``, ``business_date`` (yyyy-MM-dd), ``status`` (default 4),
 ``backoff_s`` (first wait after a 429, doubling, default 4), ``parallelism``
 (default 1), ``timeout_s`` (default 60), ``token_env`` (name of the environment
 variable holding the bearer token on executors, default ORDERS_API_TOKEN),
-``max_pages`` (upper bound on last_page, default 10000).
+``max_pages`` (upper bound on last_page, default 10000), ``only_pages`` (comma
+list: fetch exactly these pages, as a restarted fetch does, without re-reading page 1).
 
 A ``file://`` base URL replays recorded responses instead of calling a server:
 the files under ``<root>/business_date=<yyyy-MM-dd>/page=<n>/`` hold one JSON line
@@ -146,6 +147,11 @@ class OrdersApiReader(DataSourceReader):
         self.max_pages = int(options.get("max_pages", 10000))
 
     def partitions(self):
+        only = self.options.get("only_pages")
+        if only:
+            listed = sorted({int(p) for p in only.split(",") if p.strip()})
+            n = min(self.parallelism, len(listed))
+            return [PageRange(listed[i::n]) for i in range(n)]
         transport = make_transport(self.options)
         code, attempts, body = fetch_page(transport, self.day, self.status, 1, self.max_attempts,
                                           self.backoff_s)

@@ -64,3 +64,10 @@ def test_broken_json_is_unparseable(spark, out_dir):
 def test_page_one_always_rate_limited_fails_the_fetch(spark, out_dir):
     with pytest.raises(Exception, match="page 1"):
         _fetch(spark, out_dir, {1: [(429, "{}")]})
+
+
+def test_restart_fetches_only_the_listed_pages(spark, out_dir):
+    url = _script(os.path.join(out_dir, "replies"), {1: [(200, _ok(1))], 2: [(200, _ok(2))], 3: [(200, _ok(3))]})
+    landing = os.path.join(out_dir, "landed")
+    fetch_day(spark, url, DAY, landing, run_id=2, account_id=5, delay_s=0, backoff_s=0, only_pages=[3])
+    assert [(r.page, r.http_status) for r in spark.read.parquet(landing).collect()] == [(3, 200)]
