@@ -15,7 +15,7 @@ from kitchenlens.functions.timeparse import DEFAULT_ZONE
 from kitchenlens.operators.extract import FACT_COLUMNS, UNPARSEABLE_PAGE, classify_elements
 from kitchenlens.operators.runs import latest_runs
 from kitchenlens.session import spread
-from kitchenlens.sources.pages import PAGE_UNPARSEABLE, label_pages, page_elements
+from kitchenlens.sources.pages import PAGE_OK, PAGE_UNPARSEABLE, label_pages
 
 # Columns that tag each element with where it came from. ``run_date`` is the
 # business date the run requested, which dates the element in every report.
@@ -27,12 +27,31 @@ def _origin(pages: DataFrame) -> DataFrame:
 
 
 def all_order_outcomes(pages: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Every element of every ok page of any run, exact page copies once.
+    """Every element of every status-200 page of any run, exact page copies once.
 
     Columns: ORIGIN, ``pos``, ``reject_reason``, ``raw`` and the eight fact columns.
+    An unparseable page yields one row with a null ``pos``, reason
+    ``unparseable_page`` and the body as ``raw``, so a single pass over the pages
+    feeds the facts, the quarantine and the run counts. The body travels only with
+    unparseable pages.
     """
     labelled = label_pages(_origin(spread(pages, "run_id", "page")))
-    outcomes = classify_elements(page_elements(labelled, ORIGIN), ORIGIN, zone)
+    status = F.col("page_status")
+    usable = labelled.where(status.isin(PAGE_OK, PAGE_UNPARSEABLE)).select(
+        *ORIGIN, "page_status", F.when(status == PAGE_UNPARSEABLE, F.col("body")).alias("_bad_body"), "data"
+    )
+    elements = usable.select(
+        *ORIGIN, "page_status", "_bad_body", F.posexplode_outer("data").alias("pos", "e")
+    ).where((status == PAGE_UNPARSEABLE) | F.col("pos").isNotNull())
+    classified = classify_elements(elements, [*ORIGIN, "page_status", "_bad_body"], zone)
+    bad_page = F.col("page_status") == PAGE_UNPARSEABLE
+    outcomes = classified.select(
+        *ORIGIN,
+        "pos",
+        F.when(bad_page, F.lit(UNPARSEABLE_PAGE)).otherwise(F.col("reject_reason")).alias("reject_reason"),
+        F.when(bad_page, F.col("_bad_body")).otherwise(F.col("raw")).alias("raw"),
+        *FACT_COLUMNS,
+    )
     return outcomes.dropDuplicates(["run_id", "page", "pos"])
 
 
@@ -51,22 +70,23 @@ def accepted_orders(outcomes: DataFrame) -> DataFrame:
 
 
 def rejected_elements(outcomes: DataFrame) -> DataFrame:
-    """Rejected elements with their reason and JSON text."""
-    return outcomes.where(F.col("reject_reason").isNotNull()).select(
+    """Rejected elements (not whole pages) with their reason and JSON text."""
+    return outcomes.where(F.col("reject_reason").isNotNull() & F.col("pos").isNotNull()).select(
         *ORIGIN, "pos", "reject_reason", "raw"
     )
 
 
-def unparseable_pages(runs: DataFrame, pages: DataFrame) -> DataFrame:
+def element_rows(outcomes: DataFrame) -> DataFrame:
+    """Outcome rows of real order elements (unparseable pages left out)."""
+    return outcomes.where(F.col("pos").isNotNull())
+
+
+def unparseable_pages(runs: DataFrame, pages: DataFrame, outcomes: DataFrame | None = None,
+                      zone: str = DEFAULT_ZONE) -> DataFrame:
     """Status-200 pages of used runs whose body is not an object with a data array, once each."""
-    labelled = label_pages(_origin(pages)).where(F.col("page_status") == PAGE_UNPARSEABLE)
-    bad = labelled.select(*ORIGIN, F.col("body").alias("raw")).dropDuplicates(["run_id", "page"])
-    return bad.join(used_run_ids(runs, pages), "run_id", "left_semi").select(
-        *ORIGIN,
-        F.lit(None).cast("int").alias("pos"),
-        F.lit(UNPARSEABLE_PAGE).alias("reject_reason"),
-        "raw",
-    )
+    if outcomes is None:
+        outcomes = order_outcomes(runs, pages, zone)
+    return outcomes.where(F.col("pos").isNull()).select(*ORIGIN, "pos", "reject_reason", "raw")
 
 
 def quarantine(runs: DataFrame, pages: DataFrame, zone: str = DEFAULT_ZONE,
@@ -74,7 +94,7 @@ def quarantine(runs: DataFrame, pages: DataFrame, zone: str = DEFAULT_ZONE,
     """Everything set aside from used pages: rejected elements and unparseable pages."""
     if outcomes is None:
         outcomes = order_outcomes(runs, pages, zone)
-    return rejected_elements(outcomes).unionByName(unparseable_pages(runs, pages))
+    return outcomes.where(F.col("reject_reason").isNotNull()).select(*ORIGIN, "pos", "reject_reason", "raw")
 
 
 def with_listing_position(orders: DataFrame, dims: list[str] | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from kitchenlens.operators.extract import FACT_COLUMNS
 from kitchenlens.operators.page_orders import (
     accepted_orders,
     all_order_outcomes,
+    element_rows,
     order_outcomes,
     quarantine,
     unparseable_pages,
@@ -83,7 +84,7 @@ def page_reject_summary(spark: SparkSession, data_dir: str, zone: str = DEFAULT_
     rejects = quarantine(runs, pages, zone, outcomes).groupBy("run_date", "reject_reason").agg(
         F.count(F.lit(1)).alias("rejects")
     )
-    elements = outcomes.groupBy("run_date").agg(F.count(F.lit(1)).alias("_elements"))
+    elements = element_rows(outcomes).groupBy("run_date").agg(F.count(F.lit(1)).alias("_elements"))
     share = F.when(F.col("_elements") > 0, F.col("rejects") / F.col("_elements"))
     return rejects.join(elements, "run_date", "left").select(
         F.col("run_date").alias("business_date"), "reject_reason", "rejects", share.alias("share_of_elements")
@@ -97,7 +98,7 @@ def report_run_counts(spark: SparkSession, data_dir: str, threshold: float = DEF
     outcomes = order_outcomes(runs, pages, zone)
     ok = F.col("reject_reason").isNull()
     pm = F.col("period_minutes")
-    counts = outcomes.groupBy("run_date").agg(
+    counts = element_rows(outcomes).groupBy("run_date").agg(
         F.count(F.lit(1)).alias("elements"),
         F.count_if(~ok).alias("rejected"),
         F.count_if(ok).alias("accepted"),
@@ -105,7 +106,7 @@ def report_run_counts(spark: SparkSession, data_dir: str, threshold: float = DEF
         F.count_if(ok & pm.isNull()).alias("invalid"),
         F.count_if(ok & (pm > threshold)).alias("delayed"),
     )
-    unparseable = unparseable_pages(runs, pages).groupBy("run_date").agg(
+    unparseable = unparseable_pages(runs, pages, outcomes).groupBy("run_date").agg(
         F.count(F.lit(1)).alias("unparseable_pages")
     )
     dates = latest_runs(runs, pages).select(F.col("business_date").alias("run_date")).distinct()
