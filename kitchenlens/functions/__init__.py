@@ -6,6 +6,7 @@ from kitchenlens.functions.rounding import (
     percent_2dp,
     round_half_even_2dp,
     round_ratio_half_even,
+    zero_fill_count,
 )
 from kitchenlens.functions.timeparse import (
     DEFAULT_ZONE,
@@ -19,6 +20,7 @@ from kitchenlens.functions.timeparse import (
     report_name,
     utc_from_fields,
     utc_to_local,
+    wall_clock,
 )
 
 __all__ = [
@@ -38,4 +40,6 @@ __all__ = [
     "round_ratio_half_even",
     "utc_from_fields",
     "utc_to_local",
+    "wall_clock",
+    "zero_fill_count",
 ]

@@ -49,3 +49,8 @@ def percent_2dp(part: Column, whole: Column, when_zero: float | None = 0.0) -> C
 def round_half_even_2dp(c: Column) -> Column:
     """Round a double to 2 decimals, halves to even, as pandas does (rint of x * 100)."""
     return F.rint(c * 100) / 100
+
+
+def zero_fill_count(c: Column) -> Column:
+    """An unmatched (null) count after a left join becomes 0, as a long."""
+    return F.coalesce(c, F.lit(0)).cast("long")

@@ -69,6 +69,17 @@ def utc_to_local(ts: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), _col(ts))
 
 
+def wall_clock(instant: Column | str, zone: str = DEFAULT_ZONE) -> Column:
+    """Local wall-clock TIMESTAMP_NTZ of an instant-typed TIMESTAMP in ``zone``.
+
+    The instant's microseconds since the epoch are added to the NTZ epoch (giving
+    the UTC wall clock) and then shifted to ``zone``; the session time zone plays no part.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), epoch)
+    return utc_to_local(utc, zone)
+
+
 def epoch_seconds(ts: Column | str) -> Column:
     """Seconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ wall-clock reading.
 

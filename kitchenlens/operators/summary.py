@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitchenlens.functions.rounding import hundredths, mean_of_hundredths, percent_2dp, round_ratio_half_even
+from kitchenlens.functions.rounding import (
+    hundredths,
+    mean_of_hundredths,
+    percent_2dp,
+    round_ratio_half_even,
+    zero_fill_count,
+)
 
 DEFAULT_THRESHOLD = 15.0
 
@@ -140,8 +146,8 @@ def legacy_code_merge(orders: DataFrame, threshold: float = DEFAULT_THRESHOLD) -
     )
     out = attach_metric(attach_metric(attach_metric(total, invalid, ["branch_code"]), delayed,
                                       ["branch_code"]), mean, ["branch_code"])
-    inv = F.coalesce(F.col("invalid_orders"), F.lit(0)).cast("long")
-    dl = F.coalesce(F.col("delayed_orders"), F.lit(0)).cast("long")
+    inv = zero_fill_count(F.col("invalid_orders"))
+    dl = zero_fill_count(F.col("delayed_orders"))
     valid = F.col("total_orders") - inv
     sign = F.when(valid < 0, F.lit(-1)).otherwise(F.lit(1))
     pct = (
@@ -159,3 +165,8 @@ def legacy_code_merge(orders: DataFrame, threshold: float = DEFAULT_THRESHOLD) -
         pct.alias("pct_delayed_orders"),
         mean_of_hundredths(F.col("_mh"), F.col("_mn")).alias("average_duration_orders"),
     )
+
+
+def by_branch(summary: DataFrame) -> DataFrame:
+    """A summary ordered by branch code, then name, as the report lists it."""
+    return summary.orderBy("branch_code", "branch_name")

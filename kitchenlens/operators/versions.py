@@ -101,7 +101,13 @@ def sync_cutoff(business_date: Column) -> Column:
 
 
 def hours_after(later: Column, earlier: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", earlier, later) / 3.6e9
+    """Hours from one TIMESTAMP_NTZ reading to another, without any session time zone."""
+    from kitchenlens.functions.timeparse import epoch_seconds
+
+    def exact(ts: Column) -> Column:
+        return (epoch_seconds(ts) - F.second(ts)).cast("double") + F.extract(F.lit("SECOND"), ts).cast("double")
+
+    return (exact(later) - exact(earlier)) / 3600
 
 
 def late_synced_orders(orders: DataFrame) -> DataFrame:
@@ -125,3 +131,16 @@ def late_synced_orders(orders: DataFrame) -> DataFrame:
 def dates_needing_rerun(orders: DataFrame) -> DataFrame:
     """Business dates with at least one late version: their reports must be rerun."""
     return late_synced_orders(orders).where(F.col("late_versions") > 0).select("business_date")
+
+
+def newest_first(orders: DataFrame) -> DataFrame:
+    """Orders in the API's listing order: newest created first, ties by larger reference."""
+    return orders.orderBy(F.desc("created_at"), F.desc("reference"))
+
+
+def combine_batches(*batches: DataFrame) -> DataFrame:
+    """All rows of several landed batches with the same columns, repeats kept."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out

@@ -78,3 +78,32 @@ def test_report_labels(spark):
                     report_name(previous_business_date("as_of")).alias("n")).first()
     assert row.d == dt.date(2024, 2, 29)
     assert row.n == "kitchen_performance_report_2024-02-29"
+
+
+def test_wall_clock_of_an_instant(spark):
+    from kitchenlens.functions import wall_clock
+
+    # The session zone of the tests is America/New_York; the result must not depend on it.
+    df = spark.sql("SELECT TIMESTAMP'2024-01-15 20:55:00 UTC' AS t")
+    assert df.select(wall_clock("t").alias("w")).first().w == dt.datetime(2024, 1, 15, 23, 55, 0)
+
+
+def test_zero_fill_and_listing_order(spark):
+    from kitchenlens.functions import zero_fill_count
+    from kitchenlens.operators.versions import combine_batches, newest_first
+
+    a = spark.createDataFrame([(1, dt.datetime(2024, 1, 1, 9)), (3, dt.datetime(2024, 1, 1, 10))],
+                              "reference long, created_at timestamp_ntz")
+    b = spark.createDataFrame([(2, dt.datetime(2024, 1, 1, 10)), (1, dt.datetime(2024, 1, 1, 9))],
+                              "reference long, created_at timestamp_ntz")
+    assert [r.reference for r in newest_first(combine_batches(a, b)).collect()] == [3, 2, 1, 1]
+    assert spark.createDataFrame([(None,)], "c long").select(zero_fill_count(F.col("c"))).first()[0] == 0
+
+
+def test_hours_after_ignores_daylight_saving(spark):
+    from kitchenlens.operators.versions import hours_after
+
+    # Across the end of daylight saving in the session zone (America/New_York).
+    df = spark.createDataFrame([(dt.datetime(2025, 11, 2, 1, 0, 0), dt.datetime(2025, 11, 3, 1, 30, 0, 500000))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    assert abs(df.select(hours_after(F.col("b"), F.col("a"))).first()[0] - 24.500138889) < 1e-6
