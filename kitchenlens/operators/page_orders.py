@@ -97,22 +97,37 @@ def quarantine(runs: DataFrame, pages: DataFrame, zone: str = DEFAULT_ZONE,
     return outcomes.where(F.col("reject_reason").isNotNull()).select(*ORIGIN, "pos", "reject_reason", "raw")
 
 
+# Pages per block in the listing-position prefix sums; bounds every window partition.
+POSITION_BLOCK = 1024
+
+
 def with_listing_position(orders: DataFrame, dims: list[str] | None = None) -> DataFrame:
     """Add ``position``: 1-based rank in API listing order (account_id, page, pos) per ``dims``.
 
-    Computed without a single-task global sort: count rows per page, run a cumulative
-    sum over the per-page counts (one small row per page) to get each page's offset,
-    then add the element's rank within its page.
+    Computed as a three-level prefix sum instead of one global sort: rows per page,
+    then the offset of each page inside its block of ``POSITION_BLOCK`` pages, of each
+    block inside its account, and of each account inside ``dims``. Every window
+    partition holds at most one block of pages, one account's blocks or one day's
+    accounts, whatever the volume; the element's rank within its page is added last.
     """
     dims = dims or []
-    per_page = orders.groupBy(*dims, "account_id", "page").agg(F.count(F.lit(1)).alias("_n"))
-    before = (
-        Window.partitionBy(*dims)
-        .orderBy("account_id", "page")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    before = (Window.unboundedPreceding, -1)
+    per_page = orders.groupBy(*dims, "account_id", "page").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_blk", F.floor((F.col("page") - 1) / POSITION_BLOCK)
     )
-    offsets = per_page.select(
-        *dims, "account_id", "page", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    in_block = Window.partitionBy(*dims, "account_id", "_blk").orderBy("page").rowsBetween(*before)
+    pages = per_page.withColumn("_page_off", F.coalesce(F.sum("_n").over(in_block), F.lit(0)))
+    blocks = per_page.groupBy(*dims, "account_id", "_blk").agg(F.sum("_n").alias("_bn"))
+    in_account = Window.partitionBy(*dims, "account_id").orderBy("_blk").rowsBetween(*before)
+    blocks = blocks.withColumn("_blk_off", F.coalesce(F.sum("_bn").over(in_account), F.lit(0)))
+    accounts = blocks.groupBy(*dims, "account_id").agg(F.sum("_bn").alias("_an"))
+    in_dims = Window.partitionBy(*dims).orderBy("account_id").rowsBetween(*before)
+    accounts = accounts.withColumn("_acct_off", F.coalesce(F.sum("_an").over(in_dims), F.lit(0)))
+    offsets = (
+        pages.join(blocks, [*dims, "account_id", "_blk"])
+        .join(accounts, [*dims, "account_id"])
+        .select(*dims, "account_id", "page",
+                (F.col("_acct_off") + F.col("_blk_off") + F.col("_page_off")).alias("_offset"))
     )
     within = F.row_number().over(Window.partitionBy(*dims, "account_id", "page").orderBy("pos"))
     return (

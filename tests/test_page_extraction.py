@@ -141,3 +141,19 @@ def test_legacy_merge_multiplies_rows_of_renamed_codes(spark):
     assert len(b09) == 8
     assert len(summary_v2(facts).where("branch_code = 'B09'").collect()) == 2
     assert [r.total_orders for r in legacy if r.branch_code == "B10"] == [1]
+
+
+def test_listing_position_across_accounts_and_blocks(spark):
+    from kitchenlens.operators import page_orders
+
+    # Made-up listing: two accounts, pages spanning several position blocks.
+    rows = [(a, p, i) for a in (7, 3) for p in (1, 2, 1500, 3000) for i in range(2)]
+    df = spark.createDataFrame(rows, "account_id long, page int, pos int")
+    old = page_orders.POSITION_BLOCK
+    page_orders.POSITION_BLOCK = 1000
+    try:
+        got = [(r.account_id, r.page, r.pos) for r in
+               page_orders.with_listing_position(df).orderBy("position").collect()]
+    finally:
+        page_orders.POSITION_BLOCK = old
+    assert got == sorted(rows)
