@@ -66,7 +66,7 @@ def duplicate_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_day(spark: SparkSession, base_url: str, day: dt.date, landing_dir: str, run_id: int,
               account_id: int, status: int = 4, delay_s: float = 2.0, max_attempts: int = 3,
               backoff_s: float = 4.0, parallelism: int = 1, token_env: str = "ORDERS_API_TOKEN",
-              only_pages: list[int] | None = None) -> None:
+              only_pages: list[int] | None = None, after_reference: int | None = None) -> None:
     """Fetch one business day from the orders API and append every response to ``landing_dir``.
 
     The source is read once and landed, because each read of it calls the API again.
@@ -83,6 +83,7 @@ def fetch_day(spark: SparkSession, base_url: str, day: dt.date, landing_dir: str
         .option("max_attempts", str(max_attempts)).option("backoff_s", str(backoff_s))
         .option("parallelism", str(parallelism)).option("token_env", token_env)
         .option("only_pages", ",".join(str(p) for p in only_pages or []))
+        .option("after_reference", "" if after_reference is None else str(after_reference))
         .load()
     )
     landed = pages.select(

@@ -13,7 +13,8 @@ Options: ``base_url``, ``business_date`` (yyyy-MM-dd), ``status`` (default 4),
 ``backoff_s`` (first wait after a 429, doubling, default 4), ``parallelism``
 (default 1), ``timeout_s`` (default 60), ``token_env`` (name of the environment
 variable holding the bearer token on executors, default ORDERS_API_TOKEN),
-``max_pages`` (upper bound on last_page, default 10000), ``only_pages`` (comma
+``after_reference`` (order cursor: only orders with a larger reference, as the older
+job requested), ``max_pages`` (upper bound on last_page, default 10000), ``only_pages`` (comma
 list: fetch exactly these pages, as a restarted fetch does, without re-reading page 1).
 
 A ``file://`` base URL replays recorded responses instead of calling a server:
@@ -46,19 +47,23 @@ RATE_LIMITED = 429
 class HttpTransport:
     """GET a page of ``/orders`` with the report's filters and a bearer token."""
 
-    def __init__(self, base_url: str, token: str | None, timeout_s: float):
+    def __init__(self, base_url: str, token: str | None, timeout_s: float, after_reference: str | None = None):
         self.base_url = base_url.rstrip("/")
         self.token = token
         self.timeout_s = timeout_s
+        self.after_reference = after_reference
 
     def get(self, business_date: str, status: int, page: int) -> tuple[int, str]:
-        query = urllib.parse.urlencode({
+        params = {
             "page": page,
             "filter[business_date]": business_date,
             "filter[status]": str(status),
             "include": "branch",
             "sort": "-created_at",
-        })
+        }
+        if self.after_reference not in (None, ""):
+            params["filter[reference_after]"] = self.after_reference
+        query = urllib.parse.urlencode(params)
         req = urllib.request.Request(f"{self.base_url}/orders?{query}")
         if self.token:
             req.add_header("Authorization", f"Bearer {self.token}")
@@ -105,7 +110,7 @@ def make_transport(options: dict) -> HttpTransport | RecordedTransport:
     if base.startswith("file://"):
         return RecordedTransport(urllib.parse.urlparse(base).path)
     token = os.environ.get(options.get("token_env", "ORDERS_API_TOKEN"))
-    return HttpTransport(base, token, float(options.get("timeout_s", 60)))
+    return HttpTransport(base, token, float(options.get("timeout_s", 60)), options.get("after_reference"))
 
 
 @dataclass
