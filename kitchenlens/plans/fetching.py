@@ -79,6 +79,7 @@ def fetch_day(spark: SparkSession, base_url: str, day: dt.date, landing_dir: str
     pages = (
         spark.read.format("kitchen_orders_api")
         .option("base_url", base_url).option("business_date", day.isoformat())
+        .option("run_id", str(run_id)).option("account_id", str(account_id))
         .option("status", str(status)).option("delay_s", str(delay_s))
         .option("max_attempts", str(max_attempts)).option("backoff_s", str(backoff_s))
         .option("parallelism", str(parallelism)).option("token_env", token_env)
@@ -86,11 +87,28 @@ def fetch_day(spark: SparkSession, base_url: str, day: dt.date, landing_dir: str
         .option("after_reference", "" if after_reference is None else str(after_reference))
         .load()
     )
-    landed = pages.select(
-        F.lit(run_id).cast("long").alias("run_id"), F.lit(account_id).cast("long").alias("account_id"),
-        "business_date", "page", "http_status", "attempts", "fetched_at", "body",
-    )
-    landed.write.mode("append").parquet(landing_dir)
+    pages.write.mode("append").parquet(landing_dir)
+
+
+def fetch_days(spark: SparkSession, targets: list[dict], landing_dir: str, status: int = 4,
+               delay_s: float = 2.0, max_attempts: int = 3, backoff_s: float = 4.0,
+               token_env: str = "ORDERS_API_TOKEN") -> None:
+    """Fetch many account-days in one job and append every response to ``landing_dir``.
+
+    ``targets``: dicts with base_url, business_date (yyyy-MM-dd), run_id and account_id.
+    Each account-day is one task; accounts run in parallel, pages of one account are
+    paced as the API asks.
+    """
+    import json
+
+    from kitchenlens.sources.orders_api import register
+
+    register(spark)
+    (spark.read.format("kitchen_orders_api")
+     .option("targets", json.dumps(targets)).option("status", str(status))
+     .option("delay_s", str(delay_s)).option("max_attempts", str(max_attempts))
+     .option("backoff_s", str(backoff_s)).option("token_env", token_env)
+     .load().write.mode("append").parquet(landing_dir))
 
 
 def queue_unfetched_days(spark: SparkSession, data_dir: str, queue_dir: str) -> DataFrame:

@@ -17,6 +17,13 @@ variable holding the bearer token on executors, default ORDERS_API_TOKEN),
 job requested), ``max_pages`` (upper bound on last_page, default 10000), ``only_pages`` (comma
 list: fetch exactly these pages, as a restarted fetch does, without re-reading page 1).
 
+``targets`` (JSON list of ``{"base_url", "business_date", "run_id", "account_id"}``)
+fetches many account-days in one read: each becomes a task that fetches page 1,
+learns ``last_page`` and walks the remaining pages with the same pacing, so
+accounts are fetched in parallel while each account's request rate stays paced.
+Rows carry ``run_id`` and ``account_id`` (from ``run_id``/``account_id`` options in
+single-day mode), matching the landed order_pages layout.
+
 A ``file://`` base URL replays recorded responses instead of calling a server:
 the files under ``<root>/business_date=<yyyy-MM-dd>/page=<n>/`` hold one JSON line
 per successive response, ``{"status": 429, "body": "..."}``, as Spark writes them
@@ -39,7 +46,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 PAGE_SCHEMA = (
-    "business_date date, page int, http_status int, attempts int, fetched_at timestamp_ntz, body string"
+    "run_id bigint, account_id bigint, business_date date, page int, http_status int, attempts int, "
+    "fetched_at timestamp_ntz, body string"
 )
 RATE_LIMITED = 429
 
@@ -119,6 +127,14 @@ class PageRange(InputPartition):
     first: tuple[int, int, str, str] | None = None
 
 
+@dataclass
+class AccountDay(InputPartition):
+    base_url: str
+    business_date: str
+    run_id: int | None
+    account_id: int | None
+
+
 def fetch_page(transport, business_date: str, status: int, page: int, max_attempts: int,
                backoff_s: float, sleep=time.sleep) -> tuple[int, int, str]:
     """(final status, attempts, body) of one page; 429s are retried with doubling waits."""
@@ -133,6 +149,10 @@ def fetch_page(transport, business_date: str, status: int, page: int, max_attemp
         sleep(backoff_s * 2 ** (attempt - 1))
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def _last_page(body: str) -> int | None:
     try:
         return int(json.loads(body)["meta"]["last_page"])
@@ -143,7 +163,7 @@ def _last_page(body: str) -> int | None:
 class OrdersApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
-        self.day = options["business_date"]
+        self.day = options.get("business_date", "")
         self.status = int(options.get("status", 4))
         self.delay_s = float(options.get("delay_s", 2))
         self.max_attempts = int(options.get("max_attempts", 3))
@@ -151,7 +171,15 @@ class OrdersApiReader(DataSourceReader):
         self.parallelism = max(1, int(options.get("parallelism", 1)))
         self.max_pages = int(options.get("max_pages", 10000))
 
+    def _ids(self) -> tuple[int | None, int | None]:
+        run, account = self.options.get("run_id"), self.options.get("account_id")
+        return (int(run) if run else None), (int(account) if account else None)
+
     def partitions(self):
+        targets = self.options.get("targets")
+        if targets:
+            return [AccountDay(t["base_url"], t["business_date"], t.get("run_id"), t.get("account_id"))
+                    for t in json.loads(targets)]
         only = self.options.get("only_pages")
         if only:
             listed = sorted({int(p) for p in only.split(",") if p.strip()})
@@ -169,20 +197,44 @@ class OrdersApiReader(DataSourceReader):
         ranges = [rest[i::n] for i in range(n)]
         return [PageRange([1] + ranges[0], first)] + [PageRange(r) for r in ranges[1:] if r]
 
-    def read(self, partition: PageRange):
+    def read(self, partition):
+        if isinstance(partition, AccountDay):
+            yield from self._read_account_day(partition)
+            return
         transport = make_transport(self.options)
         day = dt.date.fromisoformat(self.day)
+        run, account = self._ids()
         pause = self.delay_s * self.parallelism
         for i, page in enumerate(partition.pages):
             if page == 1 and partition.first is not None:
                 code, attempts, body, at = partition.first
-                yield (day, 1, code, attempts, dt.datetime.fromisoformat(at), body)
+                yield (run, account, day, 1, code, attempts, dt.datetime.fromisoformat(at), body)
                 continue
             if i:
                 time.sleep(pause)
             code, attempts, body = fetch_page(transport, self.day, self.status, page,
                                               self.max_attempts, self.backoff_s)
-            yield (day, page, code, attempts, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body)
+            yield (run, account, day, page, code, attempts, _now(), body)
+
+    def _read_account_day(self, target: AccountDay):
+        """Fetch one account-day from page 1 to its last page, pacing between pages.
+
+        A failed page 1 is landed with its status and ends the account-day; other
+        failed pages are landed and the walk goes on, so the audit sees every gap.
+        """
+        transport = make_transport({**self.options, "base_url": target.base_url})
+        day = dt.date.fromisoformat(target.business_date)
+        code, attempts, body = fetch_page(transport, target.business_date, self.status, 1,
+                                          self.max_attempts, self.backoff_s)
+        yield (target.run_id, target.account_id, day, 1, code, attempts, _now(), body)
+        if code != 200:
+            return
+        last = min(_last_page(body) or 1, self.max_pages)
+        for page in range(2, last + 1):
+            time.sleep(self.delay_s)
+            code, attempts, body = fetch_page(transport, target.business_date, self.status, page,
+                                              self.max_attempts, self.backoff_s)
+            yield (target.run_id, target.account_id, day, page, code, attempts, _now(), body)
 
 
 class OrdersApiDataSource(DataSource):

@@ -71,3 +71,17 @@ def test_restart_fetches_only_the_listed_pages(spark, out_dir):
     landing = os.path.join(out_dir, "landed")
     fetch_day(spark, url, DAY, landing, run_id=2, account_id=5, delay_s=0, backoff_s=0, only_pages=[3])
     assert [(r.page, r.http_status) for r in spark.read.parquet(landing).collect()] == [(3, 200)]
+
+
+def test_many_account_days_in_one_read(spark, out_dir):
+    from kitchenlens.plans.fetching import fetch_days
+
+    a = _script(os.path.join(out_dir, "a"), {1: [(200, _ok(1))], 2: [(429, "{}"), (200, _ok(2))], 3: [(200, _ok(3))]})
+    b = _script(os.path.join(out_dir, "b"), {1: [(504, "<html>gateway timeout</html>")]})
+    landing = os.path.join(out_dir, "landed")
+    fetch_days(spark, [{"base_url": a, "business_date": str(DAY), "run_id": 1, "account_id": 5},
+                       {"base_url": b, "business_date": str(DAY), "run_id": 2, "account_id": 6}],
+               landing, delay_s=0, backoff_s=0)
+    got = sorted((r.run_id, r.account_id, r.page, r.http_status, r.attempts)
+                 for r in spark.read.parquet(landing).collect())
+    assert got == [(1, 5, 1, 200, 1), (1, 5, 2, 200, 2), (1, 5, 3, 200, 1), (2, 6, 1, 504, 1)]
