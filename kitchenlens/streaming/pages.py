@@ -5,7 +5,8 @@
 * ``stream_branch_report`` keeps the per-date branch summary current: each
   micro-batch recomputes only the business dates it touched, from page stores
   partitioned by date, and replaces those dates in the written summary.
-* ``stream_fetch_progress`` keeps per-run progress counters current.
+* ``stream_fetch_progress`` keeps per-run progress counters current, reading back
+  only the stored pages of the business dates a micro-batch touched.
 
 Exact copies of a landed page are dropped by a streaming de-duplication keyed on
 (run_id, page, landing time); copies share fetched_at, and the watermark on it lets
@@ -150,13 +151,16 @@ def start_fetch_progress(spark: SparkSession, data_dir: str, out_dir: str):
         labelled = label_pages(spread(batch, "run_id", "page"))
         ok = F.col("page_status") == PAGE_OK
         page_rows = labelled.select(
-            "run_id", "page", ok.alias("ok"),
+            "run_id", "business_date", "page", ok.alias("ok"),
             F.when(ok, F.array_size("data")).otherwise(0).cast("long").alias("elements"), "fetched_at",
         )
-        write_batch(page_rows, pages_path, batch_id)
-        touched = batch.select("run_id").distinct()
-        pages = spark.read.parquet(pages_path).join(touched, "run_id", "left_semi").dropDuplicates(
-            ["run_id", "page"]
+        write_batch(page_rows, pages_path, batch_id, ["business_date"])
+        touched = batch.select("run_id", "business_date").distinct()
+        dates = [r[0] for r in touched.select("business_date").distinct().collect()]
+        pages = (
+            spark.read.parquet(pages_path).where(F.col("business_date").isin(dates))
+            .join(touched.select("run_id"), "run_id", "left_semi")
+            .dropDuplicates(["run_id", "page"])
         )
         progress = pages.groupBy("run_id").agg(
             F.count(F.lit(1)).alias("pages_landed"),
