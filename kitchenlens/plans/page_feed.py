@@ -30,7 +30,7 @@ from kitchenlens.operators.runs import eligible_run_ids, latest_runs
 from kitchenlens.operators.summary import DEFAULT_THRESHOLD, V2_COLUMNS, summary_v1, summary_v2
 from kitchenlens.plans.daily import INVALID_TABLE, QUARANTINE_TABLE, SUMMARY_TABLE, VALID_TABLE
 from kitchenlens.plans.sinks import read_dataset, write_dates
-from kitchenlens.session import new_output_dir
+from kitchenlens.session import by_date_for_writing, new_output_dir
 from kitchenlens.sources.tables import read_table
 
 ORDER_FACTS_TABLE = "order_facts"
@@ -65,12 +65,13 @@ def run_page_extraction(spark: SparkSession, data_dir: str, out_dir: str,
     outcomes = order_outcomes(runs, pages, zone).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         facts = accepted_orders(outcomes).select("run_id", "page", "pos", *FACT_COLUMNS)
-        (facts.repartition("business_date").write.mode("overwrite")
+        (by_date_for_writing(facts, "run_id", "page", "pos").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("business_date")
          .parquet(os.path.join(out_dir, ORDER_FACTS_TABLE)))
         rejects = quarantine(runs, pages, zone, outcomes).withColumnRenamed("run_date", "business_date")
-        (rejects.select("business_date", "run_id", "page", "pos", "reject_reason", "raw")
-         .repartition("business_date").write.mode("overwrite")
+        (by_date_for_writing(rejects.select("business_date", "run_id", "page", "pos", "reject_reason", "raw"),
+                             "run_id", "page")
+         .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("business_date")
          .parquet(os.path.join(out_dir, QUARANTINE_TABLE)))
     finally:

@@ -25,7 +25,7 @@ from kitchenlens.operators.typed_facts import (
 )
 from kitchenlens.operators.typed_facts import table_order_facts as build_facts
 from kitchenlens.plans.sinks import write_dates
-from kitchenlens.session import cut_lineage, new_output_dir
+from kitchenlens.session import by_date_for_writing, cut_lineage, new_output_dir
 from kitchenlens.sources.tables import read_table
 
 DEFAULT_DAY = dt.date(2025, 10, 15)
@@ -56,11 +56,11 @@ def table_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_typed_facts(spark: SparkSession, data_dir: str, out_dir: str, zone: str = DEFAULT_ZONE) -> None:
     """Write the typed order facts partitioned by business date, and the orders set aside."""
     orders, branches = _orders(spark, data_dir), _branches(spark, data_dir)
-    (build_facts(orders, branches, zone, with_updated_at=True)
-     .repartition("business_date").write.mode("overwrite")
+    (by_date_for_writing(build_facts(orders, branches, zone, with_updated_at=True), "order_ref")
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("business_date")
      .parquet(os.path.join(out_dir, FACT_STORE)))
-    (table_order_rejects(orders, branches, zone).repartition("business_date").write.mode("overwrite")
+    (by_date_for_writing(table_order_rejects(orders, branches, zone), "order_ref").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("business_date")
      .parquet(os.path.join(out_dir, FACT_REJECTS)))
 
@@ -294,7 +294,7 @@ def merge_order_updates(spark: SparkSession, data_dir: str,
     store_dir = os.path.join(new_output_dir(spark, "fact-store"), FACT_STORE)
     initial = build_facts(orders.where(F.col("updated_at") < F.lit(cutoff)), branches, zone,
                           with_updated_at=True)
-    (initial.repartition("business_date").write.mode("overwrite").partitionBy("business_date")
+    (by_date_for_writing(initial, "order_ref").write.mode("overwrite").partitionBy("business_date")
      .parquet(store_dir))
     batch = orders.where(F.col("updated_at") >= F.lit(cutoff))
     merge_into_fact_store(spark, store_dir, batch, branches, zone)

@@ -90,3 +90,17 @@ def ship_package(spark: SparkSession) -> None:
                                   os.path.dirname(pkg_dir), os.path.basename(pkg_dir))
     sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
+
+
+# Writing tasks per business date when a table is written partitioned by date.
+TASKS_PER_DATE = 16
+
+
+def by_date_for_writing(df: DataFrame, *keys: str, date_col: str = "business_date") -> DataFrame:
+    """Spread each date's rows over ``TASKS_PER_DATE`` writing tasks (hash of ``keys``).
+
+    Partitioning by the date alone would give a busy day to a single task; this keeps
+    the number of files per date bounded while the work of a day is shared.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(TASKS_PER_DATE))
+    return df.repartition(date_col, bucket)

@@ -72,3 +72,17 @@ def test_prep_time_anomalies_match_brute_force(spark, mid_dir):
         mad = _lower_median([abs(v - c) for v in days.values()])
         want += [(branch, d, v, c, mad, v > c if mad == 0 else v > c + 3 * mad) for d, v in days.items()]
     assert normalise(typed.prep_time_anomalies(spark, mid_dir).collect()) == normalise(want)
+
+
+def test_fact_stores_written_by_date(spark, small_dir, out_dir):
+    from kitchenlens.plans.page_feed import ORDER_FACTS_TABLE, extract_page_orders, run_page_extraction
+    from kitchenlens.plans.typed import FACT_STORE, facts, run_typed_facts
+
+    run_page_extraction(spark, small_dir, os.path.join(out_dir, "pages"))
+    written = spark.read.parquet(os.path.join(out_dir, "pages", ORDER_FACTS_TABLE))
+    want = extract_page_orders(spark, small_dir)
+    assert normalise(written.select(*want.columns).collect()) == normalise(want.collect())
+    run_typed_facts(spark, small_dir, os.path.join(out_dir, "typed"))
+    stored = spark.read.parquet(os.path.join(out_dir, "typed", FACT_STORE))
+    want = facts(spark, small_dir)
+    assert normalise(stored.select(*want.columns).collect()) == normalise(want.collect())
