@@ -167,20 +167,27 @@ def _restore_detail(df: DataFrame) -> DataFrame:
     return df
 
 
-def _report_index(report: DailyReport) -> DataFrame:
-    """One row naming the day's report, with the run's element counts (the report's run log)."""
+def run_counts(report: DailyReport) -> dict:
+    """Elements received, rejected, valid and invalid for the day: one aggregation."""
     ok = F.col("reject_reason").isNull()
     timed = F.col("period_minutes").isNotNull()
-    return report.outcomes.agg(
-        F.count(F.lit(1)).alias("elements"),
-        F.count_if(~ok).alias("rejected"),
+    element = F.col("pos").isNotNull()
+    row = report.outcomes.agg(
+        F.count_if(element).alias("elements"),
+        F.count_if(element & ~ok).alias("rejected"),
         F.count_if(ok & timed).alias("valid"),
         F.count_if(ok & ~timed).alias("invalid"),
-    ).select(
-        F.lit(report.business_date).alias("business_date"),
-        F.lit(report.name).alias("report_name"),
-        F.lit(report.layout).alias("layout"),
-        "elements", "rejected", "valid", "invalid",
+    ).first()
+    return row.asDict()
+
+
+def _report_index(spark: SparkSession, report: DailyReport, counts: dict) -> DataFrame:
+    """One row naming the day's report, with the run's element counts (the report's run log)."""
+    return spark.createDataFrame(
+        [(report.business_date, report.name, report.layout, counts["elements"], counts["rejected"],
+          counts["valid"], counts["invalid"])],
+        "business_date date, report_name string, layout string, elements long, rejected long, "
+        "valid long, invalid long",
     )
 
 
@@ -208,7 +215,8 @@ def run_daily_report(
     check_fetch_complete(report, allow_partial)
     report.outcomes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if not has_reportable_orders(report.accepted):
+        counts = run_counts(report)
+        if counts["valid"] == 0:
             return None
         day = report.business_date
         write_dates(_with_partition(report.summary, day), os.path.join(out_dir, SUMMARY_TABLE),
@@ -223,7 +231,7 @@ def run_daily_report(
                         os.path.join(out_dir, INVALID_TABLE), [day], ["position"], fmt, True)
         write_dates(_with_partition(report.rejects, day), os.path.join(out_dir, QUARANTINE_TABLE),
                     [day], ["run_id", "page", "pos"], fmt, True)
-        write_dates(_report_index(report), os.path.join(out_dir, REPORT_INDEX_TABLE), [day],
+        write_dates(_report_index(spark, report, counts), os.path.join(out_dir, REPORT_INDEX_TABLE), [day],
                     ["report_name"], fmt)
     finally:
         report.outcomes.unpersist()
