@@ -29,7 +29,7 @@ from kitchenlens.operators.page_orders import (
 from kitchenlens.operators.runs import eligible_run_ids, latest_runs
 from kitchenlens.operators.summary import DEFAULT_THRESHOLD, V2_COLUMNS, summary_v1, summary_v2
 from kitchenlens.plans.daily import INVALID_TABLE, QUARANTINE_TABLE, SUMMARY_TABLE, VALID_TABLE
-from kitchenlens.plans.sinks import read_dataset, write_dates
+from kitchenlens.plans.sinks import CSV_OPTIONS, read_dataset, write_dates
 from kitchenlens.session import by_date_for_writing, new_output_dir
 from kitchenlens.sources.tables import read_table
 
@@ -281,10 +281,22 @@ def run_backfill(spark: SparkSession, runs: DataFrame, pages: DataFrame, out_dir
     return dates
 
 
+SUMMARY_SCHEMA = (
+    "branch_code string, branch_name string, total_orders bigint, invalid_orders bigint, "
+    "valid_orders bigint, delayed_orders bigint, `% of delayed orders` double, "
+    "average_duration_orders double, business_date date"
+)
+
+
 def read_summary(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> DataFrame:
-    return read_dataset(spark, os.path.join(out_dir, SUMMARY_TABLE), fmt).select(
-        "business_date", *V2_COLUMNS
-    )
+    """The written per-date summary; CSV files are read with the summary's declared schema."""
+    path = os.path.join(out_dir, SUMMARY_TABLE)
+    if fmt == "csv":
+        raw = spark.read.schema(SUMMARY_SCHEMA).options(**CSV_OPTIONS).csv(path)
+        df = raw.withColumnRenamed("% of delayed orders", "pct_delayed_orders")
+    else:
+        df = read_dataset(spark, path, fmt)
+    return df.select("business_date", *V2_COLUMNS)
 
 
 def backfill_branch_reports(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:

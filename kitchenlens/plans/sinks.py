@@ -19,6 +19,9 @@ from kitchenlens.operators.summary import PCT_HEADER
 
 DATE_COL = "business_date"
 
+# CSV options that keep text exactly as it is (Spark trims outer spaces by default).
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def _to_disk_names(df: DataFrame) -> DataFrame:
     if "pct_delayed_orders" in df.columns:
@@ -35,7 +38,7 @@ def _from_disk_names(df: DataFrame) -> DataFrame:
 def _writer(df: DataFrame, fmt: str):
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if fmt == "csv":
-        w = w.option("header", "true")
+        w = w.options(**CSV_OPTIONS)
     return w.format(fmt)
 
 
@@ -62,7 +65,7 @@ def write_dates(
     """
     df = _to_disk_names(df)
     sort_by = [PCT_HEADER if c == "pct_delayed_orders" else c for c in sort_by]
-    options = {"header": "true"} if fmt == "csv" else {}
+    options = CSV_OPTIONS if fmt == "csv" else {}
     if len(dates) == 1:
         # One date: overwrite its partition folder, which also clears it when there are no rows.
         day = dates[0]
@@ -87,7 +90,7 @@ def read_dataset(spark: SparkSession, path: str, fmt: str = "parquet",
     """Read a written report table back, with the report's column names."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.options(**CSV_OPTIONS)
         if schema_from is not None:
             disk = _to_disk_names(schema_from)
             reader = reader.schema(disk.schema)

@@ -86,3 +86,8 @@ def test_fact_stores_written_by_date(spark, small_dir, out_dir):
     stored = spark.read.parquet(os.path.join(out_dir, "typed", FACT_STORE))
     want = facts(spark, small_dir)
     assert normalise(stored.select(*want.columns).collect()) == normalise(want.collect())
+
+
+def test_csv_backfill_reads_back_like_parquet(spark, small_dir):
+    assert normalise(page_feed.backfill_branch_reports(spark, small_dir, fmt="csv").collect()) == normalise(
+        page_feed.backfill_branch_reports(spark, small_dir).collect())
