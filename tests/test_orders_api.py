@@ -85,3 +85,24 @@ def test_many_account_days_in_one_read(spark, out_dir):
     got = sorted((r.run_id, r.account_id, r.page, r.http_status, r.attempts)
                  for r in spark.read.parquet(landing).collect())
     assert got == [(1, 5, 1, 200, 1), (1, 5, 2, 200, 2), (1, 5, 3, 200, 1), (2, 6, 1, 504, 1)]
+
+
+def test_resume_fetches_only_missing_pages_and_queue(spark, out_dir):
+    from kitchenlens.plans.fetching import queue_unfetched_days, resume_fetches
+
+    # Made-up run of DAY: page 1 landed ok, page 2 of 2 never landed.
+    tables = os.path.join(out_dir, "tables")
+    t = dt.datetime(2024, 1, 16, 1, 0, 0)
+    runs_frame(spark, [(1, 5, str(DAY), t, None, 2, "crashed")]).write.parquet(
+        os.path.join(tables, "fetch_runs.parquet"))
+    from tests.golden import pages_frame
+    pages_frame(spark, [(1, 5, str(DAY), 1, 200, 1, page_body([order(1)], 1, 2))]).write.parquet(
+        os.path.join(tables, "order_pages.parquet"))
+    url = _script(os.path.join(out_dir, "replies"), {1: [(200, _ok(1))], 2: [(200, _ok(2))]})
+    landing = os.path.join(out_dir, "landed")
+    nxt = resume_fetches(spark, tables, lambda account: url, landing, next_run_id=10, delay_s=0, backoff_s=0)
+    assert nxt == 11
+    got = [(r.run_id, r.account_id, r.page, r.http_status) for r in spark.read.parquet(landing).collect()]
+    assert got == [(10, 5, 2, 200)]
+    queue = queue_unfetched_days(spark, tables, os.path.join(out_dir, "queue"))
+    assert queue.count() == 0
