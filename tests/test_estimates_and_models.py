@@ -54,3 +54,11 @@ def test_volume_forecast_error_on_the_last_week(spark, data_root):
     wape = j.agg(F.sum(F.abs(F.col("forecast_orders") - F.col("actual"))) / F.sum("actual")).first()[0]
     assert wape <= 0.35
     assert j.where("forecast_orders < 0").count() == 0
+
+
+def test_every_timed_branch_gets_one_cluster(spark, mid_dir):
+    clusters = models.branch_profile_clusters(spark, mid_dir, k=4).collect()
+    timed = {r.branch_id for r in typed.facts(spark, mid_dir)
+             .where("period_minutes is not null and branch_id is not null").select("branch_id").distinct().collect()}
+    assert sorted(r.branch_id for r in clusters) == sorted(timed)
+    assert all(0 <= r.cluster < 4 and 0 <= r.delayed_share <= 1 and 0 <= r.peak_hour <= 23 for r in clusters)
