@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and return the exit status."""
     parser = argparse.ArgumentParser(prog="kitchenlens")
     sub = parser.add_subparsers(dest="job", required=True)
     daily_p = sub.add_parser("daily")

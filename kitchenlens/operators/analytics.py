@@ -112,6 +112,7 @@ def week_start(day: Column) -> Column:
 
 
 def weekly_branch_rollup(facts: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per ISO week (starting Monday) and branch, the daily report's columns over the week."""
     return period_summary(facts, week_start(F.col("business_date")), "week_start", threshold)
 
 
@@ -184,6 +185,7 @@ TOP_PRICE_BAND = "200_plus"
 
 
 def price_band(p: Column) -> Column:
+    """Band label of a price before tax; null prices are 'unknown'."""
     band = F.when(p.isNull(), F.lit("unknown"))
     for label, upper in PRICE_BANDS:
         band = band.when(p < upper, F.lit(label))

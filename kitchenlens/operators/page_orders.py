@@ -56,6 +56,7 @@ def all_order_outcomes(pages: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 
 def used_run_ids(runs: DataFrame, pages: DataFrame) -> DataFrame:
+    """The run_id of the run each account uses for each business date."""
     return latest_runs(runs, pages).select("run_id")
 
 

@@ -62,6 +62,7 @@ def report_day(as_of: dt.date) -> dt.date:
 
 
 def report_title(day: dt.date) -> str:
+    """The report's name for business day ``day``."""
     return f"{REPORT_NAME_PREFIX}{day.isoformat()}"
 
 

@@ -43,6 +43,7 @@ def _writer(df: DataFrame, fmt: str):
 
 
 def partition_path(path: str, day: dt.date) -> str:
+    """Folder of one business date inside a dataset partitioned by date."""
     return os.path.join(path, f"{DATE_COL}={day.isoformat()}")
 
 

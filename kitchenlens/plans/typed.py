@@ -66,6 +66,7 @@ def run_typed_facts(spark: SparkSession, data_dir: str, out_dir: str, zone: str
 
 
 def typed_report(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The v2 summary of every business date of the typed facts, with ``business_date``."""
     return summary_v2(facts(spark, data_dir), ["business_date"], threshold).select(
         "business_date", *V2_COLUMNS
     )

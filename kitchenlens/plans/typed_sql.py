@@ -20,10 +20,12 @@ def half_even(num: str, den: str) -> str:
 
 
 def pct_2dp(part: str, whole: str) -> str:
+    """SQL for 100 * part / whole to 2 decimals, halves to even; 0 when whole is 0."""
     return f"CASE WHEN ({whole}) = 0 THEN 0.0 ELSE ({half_even(f'10000 * ({part})', whole)}) / 100.0 END"
 
 
 def mean_2dp(hundredths_sum: str, count: str) -> str:
+    """SQL for the exact mean of values given as a sum of hundredths, to 2 decimals."""
     return f"({half_even(hundredths_sum, count)}) / 100.0"
 
 

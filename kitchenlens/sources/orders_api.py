@@ -114,6 +114,7 @@ class RecordedTransport:
 
 
 def make_transport(options: dict) -> HttpTransport | RecordedTransport:
+    """HTTP transport for the API, or a recorded-reply transport for a ``file://`` base URL."""
     base = options["base_url"]
     if base.startswith("file://"):
         return RecordedTransport(urllib.parse.urlparse(base).path)
@@ -123,12 +124,16 @@ def make_transport(options: dict) -> HttpTransport | RecordedTransport:
 
 @dataclass
 class PageRange(InputPartition):
+    """Pages of one business day fetched by one task (page 1 already fetched while planning)."""
+
     pages: list[int]
     first: tuple[int, int, str, str] | None = None
 
 
 @dataclass
 class AccountDay(InputPartition):
+    """One account-day fetched from page 1 to its last page by one task."""
+
     base_url: str
     business_date: str
     run_id: int | None
@@ -161,6 +166,8 @@ def _last_page(body: str) -> int | None:
 
 
 class OrdersApiReader(DataSourceReader):
+    """Plans page ranges or account-days and fetches them on executors."""
+
     def __init__(self, options: dict):
         self.options = options
         self.day = options.get("business_date", "")

@@ -29,6 +29,7 @@ def _fs_status(spark: SparkSession, path: str):
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is an existing folder on the session's file system."""
     found = _fs_status(spark, path)
     return found is not None and found[0].getFileStatus(found[1]).isDirectory()
 
@@ -71,6 +72,7 @@ def event_time(ntz: str) -> "Column":
 
 
 def checkpoint_path(out_dir: str) -> str:
+    """Where a stream writing under ``out_dir`` keeps its checkpoint."""
     return os.path.join(out_dir, "_checkpoint")
 
 

@@ -54,6 +54,7 @@ def start_late_order_alerts(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def stream_late_order_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the late-version alert stream over everything landed and return the alerts."""
     out_dir = out_dir or new_output_dir(spark, "stream-late")
     run_until_caught_up(start_late_order_alerts(spark, data_dir, out_dir))
     return spark.read.parquet(os.path.join(out_dir, "alerts")).select(
@@ -90,6 +91,7 @@ def start_order_dedupe(spark: SparkSession, data_dir: str, out_dir: str):
 
 
 def stream_order_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the once-per-reference stream and return the versions it passed on."""
     out_dir = out_dir or new_output_dir(spark, "stream-dedupe")
     run_until_caught_up(start_order_dedupe(spark, data_dir, out_dir))
     return spark.read.parquet(os.path.join(out_dir, "first_versions")).select(*POS_COLUMNS)
@@ -118,6 +120,7 @@ def start_delayed_order_alerts(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def stream_delayed_order_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the delayed-order alert stream and return one alert per order."""
     out_dir = out_dir or new_output_dir(spark, "stream-delayed")
     run_until_caught_up(start_delayed_order_alerts(spark, data_dir, out_dir))
     return spark.read.parquet(os.path.join(out_dir, "alerts")).select(
@@ -150,6 +153,7 @@ def start_rate_limit_monitor(spark: SparkSession, data_dir: str, out_dir: str):
 
 
 def stream_rate_limit_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the per-minute request monitor and return its windows."""
     out_dir = out_dir or new_output_dir(spark, "stream-rate")
     run_until_caught_up(start_rate_limit_monitor(spark, data_dir, out_dir))
     return spark.read.parquet(os.path.join(out_dir, "windows"))
