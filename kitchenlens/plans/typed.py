@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchenlens.functions.timeparse import DEFAULT_ZONE, kitchen_time_outcome, parse_kitchen_utc, utc_to_local
+from kitchenlens.functions.timeparse import DEFAULT_ZONE, kitchen_fields, utc_from_fields, utc_to_local
 from kitchenlens.operators import analytics, versions
 from kitchenlens.operators.extract import FACT_COLUMNS
 from kitchenlens.operators.summary import DEFAULT_THRESHOLD, V2_COLUMNS, summary_v2
@@ -100,11 +100,15 @@ def kitchen_time_parsing(spark: SparkSession, data_dir: str, zone: str = DEFAULT
         F.explode(F.array(F.col("meta.pos.kitchen_received_at"), F.col("meta.pos.kitchen_done_at"))).alias("text")
     ).where(F.col("text").isNotNull())
     counted = texts.groupBy("text").agg(F.count(F.lit(1)).alias("occurrences"))
-    utc = parse_kitchen_utc(F.col("text"))
-    return counted.select(
-        "text", "occurrences", kitchen_time_outcome(F.col("text")).alias("outcome"),
-        utc.alias("utc"), utc_to_local(utc, zone).alias("local"),
+    fields = counted.select("text", "occurrences", kitchen_fields(F.col("text")).alias("_f"))
+    parsed = fields.select("text", "occurrences", utc_from_fields(F.col("_f")).alias("utc"))
+    outcome = (
+        F.when(F.col("text") == "", F.lit("missing"))
+        .when(F.col("utc").isNotNull(), F.lit("ok"))
+        .otherwise(F.lit("bad"))
     )
+    return parsed.select("text", "occurrences", outcome.alias("outcome"), "utc",
+                         utc_to_local(F.col("utc"), zone).alias("local"))
 
 
 def orphan_branch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
