@@ -22,7 +22,7 @@ LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 WINDOW = 64  # bytes that the network reads at a time
 PADDING = 256  # stands after the last byte of a text
-LANES = 4096  # windows read side by side
+LANES = 1024  # windows read side by side
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -45,7 +45,7 @@ class Reader(NamedTuple):
         h = np.zeros((size, windows.shape[1]), "f4")
         states, kept = np.empty((len(windows), *h.shape), "f4"), []
         for t, byte in enumerate(windows):
-            fresh, past = self.bytes.take(byte, axis=1), self.state @ h
+            fresh, past = self.bytes.take(byte, axis=1, mode="clip"), self.state @ h
             gates = fresh[:2 * size]
             gates += past[:2 * size]
             gates = sigmoid(gates)
@@ -100,7 +100,7 @@ def cut_windows(text: bytes) -> np.ndarray:
     return rows.reshape(-1, WINDOW)
 
 
-def fit(windows: np.ndarray, languages: list[str], which: np.ndarray, *, size: int = 8, steps: int = 500,
+def fit(windows: np.ndarray, languages: list[str], which: np.ndarray, *, size: int = 6, steps: int = 300,
         batch: int = 256, rate: float = 0.02) -> Network:
     """Trains a network on windows (rows) of the languages numbered in ``which``."""
     rng = np.random.default_rng(5)

@@ -46,7 +46,7 @@ def slot(word: str) -> int:
 
 
 def fit(x: np.ndarray, y: np.ndarray, slots: list[int], *, rank: int = 4, steps: int = 400, decay: float = 1e-3,
-        rate: float = 0.05) -> Machine:
+        rate: float = 0.1) -> Machine:
     """Fits by Adam on the mean logistic loss. ``x``: whether each row (text) holds each slot's term."""
     rng = np.random.default_rng(7)
     x = x.astype("f4")
@@ -67,7 +67,7 @@ def fit(x: np.ndarray, y: np.ndarray, slots: list[int], *, rank: int = 4, steps:
     return Machine(slots, float(state[0][0]), state[1], state[2])
 
 
-def train(docs: DataFrame, labels: DataFrame, *, max_rows: int = 20_000, max_terms: int = 256,
+def train(docs: DataFrame, labels: DataFrame, *, max_rows: int = 20_000, max_terms: int = 128,
           least_texts: int = 5) -> Machine:
     """Learns from the rows of ``labels`` (``doc_id``, ``toxic``) whose texts are in ``docs``.
 
