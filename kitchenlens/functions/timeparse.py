@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # A readable clock text: four-digit year, then month and day of one or two digits,
 # one or more white-space characters, then hour, minute and second of one or two digits.
 KITCHEN_TIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[\s\p{IsWhite_Space}]+[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[\s\p{IsWhite_Space}]+[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 )
 
 # Zone whose wall clock the reports show.

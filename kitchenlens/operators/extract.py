@@ -77,13 +77,14 @@ def _k(name: str) -> Column:
 
 def _empty_like(v: Column, kind: Column, text: Column) -> Column:
     """True for values a kitchen time treats as not given: absent, null, '', 0, false, [] or {}."""
-    return (
+    return F.coalesce(
         v.isNull()
         | (kind == "VOID")
         | ((kind == "STRING") & (text == ""))
         | ((kind != "STRING") & (F.try_variant_get(v, "$", "double") == 0))
         | (kind.startswith("ARRAY<") & (F.array_size(F.try_variant_get(v, "$", "array<variant>")) == 0))
-        | (kind == "OBJECT<>")
+        | (kind == "OBJECT<>"),
+        F.lit(False),
     )
 
 

@@ -10,13 +10,14 @@ lineage is cut every few rounds with a checkpoint in the shared folder.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitchenlens.session import cut_lineage
 
 CHECKPOINT_EVERY = 4
-MAX_ROUNDS = 100
 
 
 def code_components(pairs: DataFrame, codes: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def code_components(pairs: DataFrame, codes: DataFrame) -> DataFrame:
     """
     edges = pairs.select("code", "name").distinct()
     labels = codes.select("code").distinct().withColumn("label", F.col("code"))
-    for i in range(MAX_ROUNDS):
+    for i in count():
         name_labels = edges.join(labels, "code").groupBy("name").agg(F.min("label").alias("label"))
         from_names = edges.join(name_labels, "name").groupBy("code").agg(F.min("label").alias("_via"))
         updated = labels.join(from_names, "code", "left").select(

@@ -236,10 +236,10 @@ def attempt_log_reconciliation(pages: DataFrame, attempts: DataFrame) -> DataFra
 def duplicate_landed_pages(pages: DataFrame) -> DataFrame:
     """(run_id, page) pairs landed more than once, and whether all copies are identical.
 
-    Each row is reduced to a SHA-256 digest of all its columns on the scan side, so
+    Each row is reduced to a SHA-256 digest of all its columns, times to the microsecond, so
     the comparison shuffles 32 bytes per row instead of the page body.
     """
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in pages.columns])), 256)
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in pages.columns])), 256)
     grouped = pages.select("run_id", "page", digest.alias("d")).groupBy("run_id", "page").agg(
         F.count(F.lit(1)).alias("copies"), F.min("d").alias("lo"), F.max("d").alias("hi")
     )

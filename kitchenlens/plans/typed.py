@@ -27,11 +27,14 @@ from kitchenlens.operators.typed_facts import table_order_facts as build_facts
 from kitchenlens.plans.sinks import write_dates
 from kitchenlens.session import by_date_for_writing, cut_lineage, new_output_dir
 from kitchenlens.sources.tables import read_table
+from kitchenlens.streaming.common import read_store
 
 DEFAULT_DAY = dt.date(2025, 10, 15)
 DEFAULT_MERGE_CUTOFF = dt.datetime(2025, 10, 15, 0, 0, 0)
 
 FACT_STORE = "order_facts"
+# Beside the store: references that a later version removed, with the time of that version.
+REMOVED = "_removed"
 FACT_REJECTS = "order_fact_rejects"
 
 
@@ -262,14 +265,19 @@ def merge_into_fact_store(spark: SparkSession, store_dir: str, batch: DataFrame,
 
     Per reference the version with the greatest updated_at seen so far wins. A winning
     version that is not reportable (another status, unknown branch, unreadable kitchen
-    text) removes the reference from the store. Only business dates that gain, lose or
+    text) removes the reference from the store, and its time is kept beside the store so that an
+    older version can't bring the order back. Only business dates that gain, lose or
     change a row are rewritten; the new content of those dates is checkpointed before
     the write because it is computed from the files being replaced. Returns the
     rewritten dates.
     """
     store = spark.read.parquet(store_dir)
     latest = versions.current_versions(batch)
-    existing = store.select("order_ref", "updated_at", F.col("business_date").alias("_old_date")).join(
+    known = store.select("order_ref", "updated_at", F.col("business_date").alias("_old_date"))
+    if (removed := read_store(spark, store_dir + REMOVED)) is not None:
+        known = known.unionByName(removed, allowMissingColumns=True).groupBy("order_ref").agg(
+            F.max("updated_at").alias("updated_at"), F.max("_old_date").alias("_old_date"))
+    existing = known.join(
         latest.select(F.col("reference").alias("order_ref"), F.col("updated_at").alias("_new_at")),
         "order_ref",
     )
@@ -282,15 +290,23 @@ def merge_into_fact_store(spark: SparkSession, store_dir: str, batch: DataFrame,
         winners.where(F.col("status") == versions.REPORTABLE_STATUS), branch_lookup(branches), zone
     )
     new_rows = candidates.where(F.col("reject_reason").isNull()).select(*FACT_COLUMNS, "updated_at")
-    replaced_dates = existing.join(winner_refs, "order_ref").select(F.col("_old_date").alias("business_date"))
+    replaced_dates = existing.join(winner_refs, "order_ref").where("_old_date is not null").select(
+        F.col("_old_date").alias("business_date"))
+    gone = cut_lineage(_without_fact(winners, new_rows))
     touched = replaced_dates.unionByName(new_rows.select("business_date")).distinct()
     kept = store.join(touched, "business_date", "left_semi").join(winner_refs, "order_ref", "left_anti")
     rewritten = cut_lineage(kept.unionByName(new_rows.select(*store.columns)))
     dates = [r[0] for r in touched.collect()]
     write_dates(rewritten, store_dir, dates, ["order_ref"], range_sorted=True)
+    gone.write.mode("append").parquet(store_dir + REMOVED)  # last: a merge that fails before can run again
     return dates
 
 
+def _without_fact(latest: DataFrame, rows: DataFrame) -> DataFrame:
+    """References whose latest version is not in the store, with that version's time."""
+    return latest.select(F.col("reference").alias("order_ref"), "updated_at").join(rows, "order_ref", "left_anti")
+
+
 def merge_order_updates(spark: SparkSession, data_dir: str,
                         cutoff: dt.datetime = DEFAULT_MERGE_CUTOFF, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Build the store from versions before ``cutoff``, merge the later versions twice,
@@ -301,6 +317,8 @@ def merge_order_updates(spark: SparkSession, data_dir: str,
                           with_updated_at=True)
     (by_date_for_writing(initial, "order_ref").write.mode("overwrite").partitionBy("business_date")
      .parquet(store_dir))
+    before = versions.current_versions(orders.where(F.col("updated_at") < F.lit(cutoff)))
+    _without_fact(before, initial).write.parquet(store_dir + REMOVED)
     batch = orders.where(F.col("updated_at") >= F.lit(cutoff))
     merge_into_fact_store(spark, store_dir, batch, branches, zone)
     merge_into_fact_store(spark, store_dir, batch, branches, zone)

@@ -14,7 +14,7 @@ Options: ``base_url``, ``business_date`` (yyyy-MM-dd), ``status`` (default 4),
 (default 1), ``timeout_s`` (default 60), ``token_env`` (name of the environment
 variable holding the bearer token on executors, default ORDERS_API_TOKEN),
 ``after_reference`` (order cursor: only orders with a larger reference, as the older
-job requested), ``max_pages`` (upper bound on last_page, default 10000), ``only_pages`` (comma
+job requested), ``only_pages`` (comma
 list: fetch exactly these pages, as a restarted fetch does, without re-reading page 1).
 
 ``targets`` (JSON list of ``{"base_url", "business_date", "run_id", "account_id"}``)
@@ -158,11 +158,12 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _last_page(body: str) -> int | None:
+def _last_page(body: str) -> int:
+    """The last page that page 1 states; without it the rest of the day would go missing."""
     try:
         return int(json.loads(body)["meta"]["last_page"])
-    except (ValueError, KeyError, TypeError):
-        return None
+    except (ValueError, KeyError, TypeError) as error:
+        raise RuntimeError("page 1 doesn't say how many pages there are") from error
 
 
 class OrdersApiReader(DataSourceReader):
@@ -176,7 +177,6 @@ class OrdersApiReader(DataSourceReader):
         self.max_attempts = int(options.get("max_attempts", 3))
         self.backoff_s = float(options.get("backoff_s", 4))
         self.parallelism = max(1, int(options.get("parallelism", 1)))
-        self.max_pages = int(options.get("max_pages", 10000))
 
     def _ids(self) -> tuple[int | None, int | None]:
         run, account = self.options.get("run_id"), self.options.get("account_id")
@@ -198,7 +198,7 @@ class OrdersApiReader(DataSourceReader):
         if code != 200:
             raise RuntimeError(f"page 1 of {self.day} failed with HTTP {code}; nothing fetched")
         first = (code, attempts, body, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat())
-        last = min(_last_page(body) or 1, self.max_pages)
+        last = _last_page(body)
         rest = list(range(2, last + 1))
         n = min(self.parallelism, max(1, len(rest)))
         ranges = [rest[i::n] for i in range(n)]
@@ -236,7 +236,7 @@ class OrdersApiReader(DataSourceReader):
         yield (target.run_id, target.account_id, day, 1, code, attempts, _now(), body)
         if code != 200:
             return
-        last = min(_last_page(body) or 1, self.max_pages)
+        last = _last_page(body)
         for page in range(2, last + 1):
             time.sleep(self.delay_s)
             code, attempts, body = fetch_page(transport, target.business_date, self.status, page,

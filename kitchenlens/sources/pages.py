@@ -17,14 +17,21 @@ PAGE_UNPARSEABLE = "unparseable"
 PAGE_MISSING = "missing"
 
 
-def body_document(body: Column) -> Column:
-    """The body as a VARIANT, null when it is not valid JSON or repeats a key."""
-    return F.try_parse_json(body)
+# Stands after the body while it is parsed, so that text after its JSON value shows.
+BODY_END = "end of body"
 
 
-def data_array(doc: Column) -> Column:
-    """The ``data`` member as ARRAY<VARIANT>; null unless the body is an object with a data array."""
-    return F.try_variant_get(doc, "$.data", "array<variant>")
+def data_array(body: Column) -> Column:
+    """The ``data`` member as ARRAY<VARIANT>; null unless the whole body is one JSON object with a data array.
+
+    The parser stops after the first value, so the body is parsed as the first of exactly two
+    elements. A body that repeats a key is not valid.
+    """
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{BODY_END}"]'))), "$", "array<variant>")
+    data = F.transform(F.array(both), lambda x: F.when(
+        (F.size(x) == 2) & (F.try_variant_get(F.get(x, F.lit(1)), "$", "string") == BODY_END),
+        F.try_variant_get(F.get(x, F.lit(0)), "$.data", "array<variant>")))
+    return F.get(data, F.lit(0))
 
 
 def page_status(http_status: Column, data: Column) -> Column:
@@ -44,7 +51,7 @@ def label_pages(pages: DataFrame) -> DataFrame:
     on the label (the page-status filter, the non-empty check Spark adds before an
     explode) stay above the parse instead of being pushed down with a copy of it.
     """
-    data = F.when(F.col("http_status") == 200, data_array(body_document(F.col("body"))))
+    data = F.when(F.col("http_status") == 200, data_array(F.col("body")))
     parsed = pages.select("*", F.inline(F.array(F.struct(data.alias("data")))))
     return parsed.withColumn("page_status", page_status(F.col("http_status"), F.col("data")))
 

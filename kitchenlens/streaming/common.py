@@ -59,18 +59,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def event_time(ntz: str) -> "Column":
-    """An instant (TIMESTAMP) for a UTC wall-clock TIMESTAMP_NTZ column, for watermarks.
-
-    Built from zone-free epoch seconds, so the session time zone plays no part.
-    """
-    from pyspark.sql import functions as F
-
-    from kitchenlens.functions.timeparse import epoch_seconds
-
-    return F.timestamp_seconds(epoch_seconds(F.col(ntz)))
-
-
 def checkpoint_path(out_dir: str) -> str:
     """Where a stream writing under ``out_dir`` keeps its checkpoint."""
     return os.path.join(out_dir, "_checkpoint")

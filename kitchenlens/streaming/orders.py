@@ -1,10 +1,10 @@
 """Streaming jobs over point-of-sale order versions and the fetcher's request log.
 
 * ``stream_late_order_alerts``: one alert per late version, de-duplicated in
-  streaming state keyed by (reference, updated_at) under a watermark.
+  streaming state keyed by (reference, updated_at).
 * ``stream_order_dedupe`` and ``stream_delayed_order_alerts``: pass each reference
   on once. Each micro-batch keeps the earliest qualifying version per reference
-  and drops references already emitted by earlier batches.
+  if no earlier batch had one as early; of what is stored the earliest counts.
 * ``stream_rate_limit_monitor``: requests and 429s per one-minute window.
 """
 
@@ -24,27 +24,23 @@ from kitchenlens.sources.tables import read_table
 from kitchenlens.streaming.common import (
     BATCH_COL,
     checkpoint_path,
-    event_time,
     read_store,
     run_until_caught_up,
     stream_table,
     write_batch,
 )
 
-# How long after a version is sent an exact repeat of it may still arrive.
-REPEAT_WATERMARK = "2 days"
 
+def start_late_order_alerts(spark: SparkSession, data_dir: str, out_dir: str):
+    """Start the alert stream: a row per version sent after its date's daily fetch.
 
-def start_late_order_alerts(spark: SparkSession, data_dir: str, out_dir: str,
-                            watermark: str = REPEAT_WATERMARK):
-    """Start the alert stream: a row per version sent after its date's daily fetch."""
+    Files may land in any order, so there is no watermark; the state holds one key per late version.
+    """
     orders = stream_table(spark, data_dir, "pos_orders")
     cutoff = sync_cutoff(F.col("business_date"))
     late = (
         orders.where(F.col("updated_at") > cutoff)
-        .withColumn("_sent", event_time("updated_at"))
-        .withWatermark("_sent", watermark)
-        .dropDuplicates(["reference", "updated_at", "_sent"])
+        .dropDuplicates(["reference", "updated_at"])
         .select("reference", "updated_at", "business_date", "status",
                 hours_after(F.col("updated_at"), cutoff).alias("late_hours"))
     )
@@ -62,19 +58,23 @@ def stream_late_order_alerts(spark: SparkSession, data_dir: str, out_dir: str |
     )
 
 
-def _emit_once(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write the rows whose reference no earlier batch emitted (a replayed batch may rewrite its own)."""
+def _emit_once(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, version: str = "updated_at") -> None:
+    """Write the rows of references that no earlier batch emitted in as early a version.
+
+    A replayed batch rewrites its own rows.
+    """
     emitted = read_store(spark, path)
     if emitted is not None:
-        earlier = emitted.where(F.col(BATCH_COL) != batch_id).select("reference")
-        rows = rows.join(earlier, "reference", "left_anti")
+        earlier = emitted.where(F.col(BATCH_COL) != batch_id).groupBy("reference").agg(F.min(version).alias("_known"))
+        rows = rows.join(earlier, "reference", "left").where(
+            F.col("_known").isNull() | (F.col(version) < F.col("_known"))).drop("_known")
     write_batch(rows, path, batch_id)
 
 
-def _earliest(rows: DataFrame, cols: list[str]) -> DataFrame:
-    """Per reference, the row with the least updated_at (equal updated_at means equal rows)."""
-    rest = [c for c in cols if c not in ("reference", "updated_at")]
-    first = rows.groupBy("reference").agg(F.min(F.struct("updated_at", *rest)).alias("_v"))
+def _earliest(rows: DataFrame, cols: list[str], version: str = "updated_at") -> DataFrame:
+    """Per reference, the row with the least ``version`` (equal versions mean equal rows)."""
+    rest = [c for c in cols if c not in ("reference", version)]
+    first = rows.groupBy("reference").agg(F.min(F.struct(version, *rest)).alias("_v"))
     return first.select("reference", *[F.col(f"_v.{c}").alias(c) for c in cols if c != "reference"])
 
 
@@ -94,7 +94,7 @@ def stream_order_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None
     """Run the once-per-reference stream and return the versions it passed on."""
     out_dir = out_dir or new_output_dir(spark, "stream-dedupe")
     run_until_caught_up(start_order_dedupe(spark, data_dir, out_dir))
-    return spark.read.parquet(os.path.join(out_dir, "first_versions")).select(*POS_COLUMNS)
+    return _earliest(spark.read.parquet(os.path.join(out_dir, "first_versions")), POS_COLUMNS)
 
 
 def start_delayed_order_alerts(spark: SparkSession, data_dir: str, out_dir: str,
@@ -112,7 +112,8 @@ def start_delayed_order_alerts(spark: SparkSession, data_dir: str, out_dir: str,
                  "period_minutes", "updated_at")
         first = _earliest(qualifying, ["reference", "branch_id", "business_date", "period_minutes",
                                        "updated_at"])
-        _emit_once(spark, first.withColumnRenamed("updated_at", "alerted_version_at"), path, batch_id)
+        _emit_once(spark, first.withColumnRenamed("updated_at", "alerted_version_at"), path, batch_id,
+                   "alerted_version_at")
 
     return (stream_table(spark, data_dir, "pos_orders").writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint_path(out_dir))
@@ -123,9 +124,8 @@ def stream_delayed_order_alerts(spark: SparkSession, data_dir: str, out_dir: str
     """Run the delayed-order alert stream and return one alert per order."""
     out_dir = out_dir or new_output_dir(spark, "stream-delayed")
     run_until_caught_up(start_delayed_order_alerts(spark, data_dir, out_dir))
-    return spark.read.parquet(os.path.join(out_dir, "alerts")).select(
-        "reference", "branch_id", "business_date", "period_minutes", "alerted_version_at"
-    )
+    columns = ["reference", "branch_id", "business_date", "period_minutes", "alerted_version_at"]
+    return _earliest(spark.read.parquet(os.path.join(out_dir, "alerts")), columns, "alerted_version_at")
 
 
 def start_rate_limit_monitor(spark: SparkSession, data_dir: str, out_dir: str):

@@ -9,8 +9,8 @@
   only the stored pages of the business dates a micro-batch touched.
 
 Exact copies of a landed page are dropped by a streaming de-duplication keyed on
-(run_id, page, landing time); copies share fetched_at, and the watermark on it lets
-Spark forget keys once no further copy can arrive.
+(run_id, page). There is no watermark, since a file may land late; the state holds one
+key per page.
 """
 
 from __future__ import annotations
@@ -33,22 +33,16 @@ from kitchenlens.sources.tables import read_table
 from kitchenlens.streaming.common import (
     BATCH_COL,
     checkpoint_path,
-    event_time,
     read_store,
     run_until_caught_up,
     stream_table,
     write_batch,
 )
 
-# How long after fetching a copy of a page may still land.
-COPY_WATERMARK = "7 days"
 
-
-def landed_pages(spark: SparkSession, data_dir: str, watermark: str = COPY_WATERMARK) -> DataFrame:
-    """The order_pages stream with exact page copies dropped."""
-    pages = stream_table(spark, data_dir, "order_pages").withColumn("_landed", event_time("fetched_at"))
-    return (pages.withWatermark("_landed", watermark)
-            .dropDuplicates(["run_id", "page", "_landed"]).drop("_landed"))
+def landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order_pages stream with exact page copies dropped, in whatever order the files land."""
+    return stream_table(spark, data_dir, "order_pages").dropDuplicates(["run_id", "page"])
 
 
 def _batch_outcomes(batch: DataFrame, zone: str) -> tuple[DataFrame, DataFrame]:
