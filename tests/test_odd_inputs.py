@@ -63,10 +63,10 @@ def test_an_older_version_does_not_bring_a_removed_order_back(spark, small_dir,
     facts = typed.build_facts(orders_table, branches, with_updated_at=True)
     store = os.path.join(out_dir, "facts")
     facts.write.partitionBy("business_date").parquet(store)
-    order = facts.select("order_ref", "updated_at").first()
+    order = facts.select("order_ref").first()
     version = orders_table.where(F.col("reference") == order.order_ref).orderBy(F.desc("updated_at")).limit(1)
-    void = version.withColumns({"status": F.lit(5), "updated_at": F.lit(order.updated_at + dt.timedelta(hours=2))})
-    older = version.withColumn("updated_at", F.lit(order.updated_at + dt.timedelta(hours=1)))
+    void = version.withColumns({"status": F.lit(5), "updated_at": F.expr("updated_at + interval 2 hours")})
+    older = version.withColumn("updated_at", F.expr("updated_at + interval 1 hour"))
     for batch in (void, older):
         typed.merge_into_fact_store(spark, store, batch, branches)
         assert spark.read.parquet(store).where(F.col("order_ref") == order.order_ref).isEmpty()
