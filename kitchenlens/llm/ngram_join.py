@@ -7,7 +7,9 @@ and their members are compared in full.
 
 Only documents made up mostly of shingles that occur elsewhere can have a link. A first pass over
 all texts marks these shingles in a bitmap of fixed size, which leaves few documents to join.
-Links are looked for in two steps: every set is first compared with a few leaders of its lists.
+Links are looked for in two steps: every set is first compared with leaders of its lists. One is
+drawn by a hash, the other is the set with fewest rare shingles: the text that others were copied
+from has none of their changes, so a large group of near copies mostly links with it.
 After that only pairs that aren't connected yet are left, and all of them are compared. A pair's
 texts are fetched only if small parity bitmaps of both sets allow enough common shingles: two sets
 differ in at least as many shingles as their bitmaps differ in bits.
@@ -32,6 +34,7 @@ ID_SHIFT = 24  # counts go by the upper 40 bits of a shingle
 CHUNK = 4_000_000
 MAX_FREQUENT = 500_000  # shingles whose exact count orders the prefixes; the others count as rare
 PARITY = ("p0", "p1", "p2", "p3")  # 256 bits: whether an odd number of a set's shingles falls on each
+OF_SET = (*PARITY, "rare")  # rare: how many shingles are found nowhere else, and how many aren't frequent
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -135,7 +138,7 @@ def similar_documents(docs: DataFrame, *, width: int = 4, percent: int = 85, lea
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 x = shingles(text.as_py(), width, words)
-                n, row = len(x), [doc_id, len(x), *[None] * 8]
+                n, row = len(x), [doc_id, len(x), *[None] * 9]
                 rows.append(row)
                 at = x >> np.uint64(64 - MAP_BITS)
                 again = bitmap[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype("u1") & 1
@@ -148,7 +151,7 @@ def similar_documents(docs: DataFrame, *, width: int = 4, percent: int = 85, lea
                 first = np.lexsort((x, count, again))[:n - own(n) + 1]
                 row[3] = group = xxhash.xxh3_64_intdigest(x[first].tobytes(), seed=n) - (1 << 63)
                 odd = np.bincount((x & np.uint64(255)).astype("i8"), minlength=256) & 1
-                row[6:] = np.packbits(odd.astype(bool)).view("i8").tolist()
+                row[6:] = [*np.packbits(odd.astype(bool)).view("i8").tolist(), int((again == 0).sum() + (count == 0).sum())]
                 if group not in groups:
                     groups.add(group)
                     row[4] = x[first[again[first] == 1]].view("i8")
@@ -156,24 +159,24 @@ def similar_documents(docs: DataFrame, *, width: int = 4, percent: int = 85, lea
                     seen.add(set_id)
                     row[5] = text.as_py()
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.string(),
-                     *[pa.int64()] * 4)
+                     *[pa.int64()] * 5)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds, strict=True)],
-                                             ["doc_id", "n", "set_id", "group", "prefix", "text", *PARITY])
+                                             ["doc_id", "n", "set_id", "group", "prefix", "text", *OF_SET])
 
     path = new_output_dir(spark, "similar-documents")
     (sets_of(docs).mapInArrow(prepare, "doc_id bigint, n bigint, set_id bigint, group bigint, prefix array<bigint>, "
-                                       "text string, " + ", ".join(f"{p} bigint" for p in PARITY))
+                                       "text string, " + ", ".join(f"{p} bigint" for p in OF_SET))
      .write.parquet(f"{path}/documents"))
     table = spark.read.parquet(f"{path}/documents")
-    members = table.where("set_id is not null").select("group", "set_id", "n", *PARITY).distinct()
+    members = table.where("set_id is not null").select("group", "set_id", "n", *OF_SET).distinct()
     texts = table.where("text is not null").groupBy("set_id").agg(F.first("text").alias("text"))
 
     # Lists of sets that may be similar: those of groups with a shingle in common, and each group's own.
     posted = table.select("group", F.explode("prefix").alias("list"))
     shared = posted.groupBy("list").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("list")
     wide = members.groupBy("group").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a != b").select("group")
-    (posted.join(shared, "list").join(members, "group").select("list", "set_id", "n", *PARITY)
-     .union(members.join(wide, "group").select("group", "set_id", "n", *PARITY)).distinct().write.parquet(f"{path}/lists"))
+    (posted.join(shared, "list").join(members, "group").select("list", "set_id", "n", *OF_SET)
+     .union(members.join(wide, "group").select("group", "set_id", "n", *OF_SET)).distinct().write.parquet(f"{path}/lists"))
     lists = spark.read.parquet(f"{path}/lists")
 
     # The other set of a pair has its size in m and its bitmap in q0 to q3.
@@ -182,8 +185,9 @@ def similar_documents(docs: DataFrame, *, width: int = 4, percent: int = 85, lea
     need = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
     fits = (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent) & (F.col("n") + F.col("m") - apart >= 2 * need)
     turn = F.xxhash64("set_id", F.pmod("list", F.lit(leaders)))
-    first = lists.groupBy("list").agg(F.min(F.struct(turn.alias("turn"), F.col("set_id").alias("a"), F.col("n").alias("m"),
-                                                     *[F.col(p).alias(q) for p, q in zip(PARITY, others)])).alias("l"))
+    leader = [F.col("set_id").alias("a"), F.col("n").alias("m"), *[F.col(p).alias(q) for p, q in zip(PARITY, others)]]
+    first = lists.groupBy("list").agg(F.array(*[F.min(F.struct(by.alias("turn"), *leader)) for by in (turn, F.col("rare"))])
+                                      .alias("both")).select("list", F.explode(F.array_distinct("both")).alias("l"))
     pairs = lists.join(first.select("list", "l.*"), "list").where((F.col("a") != F.col("set_id")) & fits)
     pairs = pairs.select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct()
     compared(pairs, texts, width, percent).write.parquet(f"{path}/links")
