@@ -40,6 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     fetch_p.add_argument("--landing", required=True)
     fetch_p.add_argument("--run-id", type=int, required=True)
     fetch_p.add_argument("--account-id", type=int, required=True)
+    fetch_p.add_argument("--runs", required=True, help="the fetch_runs table, which gets the run's row")
+    fetch_p.add_argument("--after-reference", type=int, help="only orders with a larger reference")
     fetch_p.add_argument("--parallelism", type=int, default=1)
     args = parser.parse_args(argv)
 
@@ -64,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
         from kitchenlens.plans.fetching import fetch_day
 
         fetch_day(spark, args.base_url, args.day, args.landing, args.run_id, args.account_id,
-                  parallelism=args.parallelism)
+                  parallelism=args.parallelism, after_reference=args.after_reference, runs_dir=args.runs)
     return 0
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenlens.operators import runs as ops
-from kitchenlens.sources.tables import read_table
+from kitchenlens.sources.pages import PAGE_OK, label_pages
+from kitchenlens.sources.tables import SCHEMAS, read_table
 
 
 def _runs_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -66,16 +67,19 @@ def duplicate_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_day(spark: SparkSession, base_url: str, day: dt.date, landing_dir: str, run_id: int,
               account_id: int, status: int = 4, delay_s: float = 2.0, max_attempts: int = 3,
               backoff_s: float = 4.0, parallelism: int = 1, token_env: str = "ORDERS_API_TOKEN",
-              only_pages: list[int] | None = None, after_reference: int | None = None) -> None:
+              only_pages: list[int] | None = None, after_reference: int | None = None,
+              runs_dir: str | None = None) -> None:
     """Fetch one business day from the orders API and append every response to ``landing_dir``.
 
     The source is read once and landed, because each read of it calls the API again.
-    Rows carry ``run_id`` and ``account_id`` in the order_pages layout, so the page
-    audit and the reports read them like any other run.
+    Rows carry ``run_id`` and ``account_id`` in the order_pages layout. The run's own row is
+    appended to the fetch_runs table at ``runs_dir``; the reports use only pages of runs with
+    such a row, so without ``runs_dir`` the caller has to write it.
     """
     from kitchenlens.sources.orders_api import register
 
     register(spark)
+    started_at = _utc_now()
     pages = (
         spark.read.format("kitchen_orders_api")
         .option("base_url", base_url).option("business_date", day.isoformat())
@@ -88,27 +92,67 @@ def fetch_day(spark: SparkSession, base_url: str, day: dt.date, landing_dir: str
         .load()
     )
     pages.write.mode("append").parquet(landing_dir)
+    if runs_dir:
+        target = {"run_id": run_id, "account_id": account_id, "business_date": day.isoformat()}
+        _record_runs(spark, [target], landing_dir, runs_dir, started_at, status, after_reference)
+
+
+def _utc_now() -> str:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()
+
+
+def _record_runs(spark: SparkSession, targets: list[dict], landing_dir: str, runs_dir: str, started_at: str,
+                 status: int, after_reference: int | None = None) -> None:
+    """Append one fetch_runs row for each of ``targets``, whose pages have landed.
+
+    The last page is the one that the run's own pages state; a run without a good page has none.
+    """
+    runs = spark.createDataFrame(
+        [(t["run_id"], t["account_id"], dt.date.fromisoformat(t["business_date"])) for t in targets],
+        "run_id bigint, account_id bigint, business_date date",
+    )
+    days = [t["business_date"] for t in targets]
+    stated = (
+        spark.read.schema(SCHEMAS["order_pages"]).parquet(landing_dir)
+        .where((F.col("http_status") == 200) & F.col("business_date").between(min(days), max(days)))
+        .join(runs.select("run_id"), "run_id", "left_semi")
+        .groupBy("run_id").agg(F.max(F.get_json_object("body", "$.meta.last_page").try_cast("int")).alias("last_page"))
+    )
+    rows = runs.join(stated, "run_id", "left").withColumns({
+        "as_of": F.date_add("business_date", 1),
+        "status_filter": F.lit(status),
+        "after_reference": F.lit(after_reference),
+        "report_layout": F.lit(None),
+        "started_at": F.lit(started_at),
+        "ended_at": F.lit(_utc_now()),
+        "stop_reason": F.when(F.col("last_page").isNull(), "http_error"),
+    })
+    layout = SCHEMAS["fetch_runs"]
+    rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in layout]).coalesce(1).write.mode("append").parquet(runs_dir)
 
 
 def fetch_days(spark: SparkSession, targets: list[dict], landing_dir: str, status: int = 4,
                delay_s: float = 2.0, max_attempts: int = 3, backoff_s: float = 4.0,
-               token_env: str = "ORDERS_API_TOKEN") -> None:
+               token_env: str = "ORDERS_API_TOKEN", runs_dir: str | None = None) -> None:
     """Fetch many account-days in one job and append every response to ``landing_dir``.
 
-    ``targets``: dicts with base_url, business_date (yyyy-MM-dd), run_id and account_id.
-    Each account-day is one task; accounts run in parallel, pages of one account are
-    paced as the API asks.
+    ``targets``: dicts with base_url, business_date (yyyy-MM-dd), run_id and account_id, and
+    pages where only some are wanted. Each account-day is one task; accounts run in parallel,
+    pages of one account are paced as the API asks. ``runs_dir`` is as for ``fetch_day``.
     """
     import json
 
     from kitchenlens.sources.orders_api import register
 
     register(spark)
+    started_at = _utc_now()
     (spark.read.format("kitchen_orders_api")
      .option("targets", json.dumps(targets)).option("status", str(status))
      .option("delay_s", str(delay_s)).option("max_attempts", str(max_attempts))
      .option("backoff_s", str(backoff_s)).option("token_env", token_env)
      .load().write.mode("append").parquet(landing_dir))
+    if runs_dir:
+        _record_runs(spark, targets, landing_dir, runs_dir, started_at, status)
 
 
 def queue_unfetched_days(spark: SparkSession, data_dir: str, queue_dir: str) -> DataFrame:
@@ -122,17 +166,29 @@ def resume_fetches(spark: SparkSession, data_dir: str, base_url_of, landing_dir:
                    next_run_id: int, **fetch_options) -> int:
     """Refetch only the pages each account-day's newest run lacks; pages already ok are kept.
 
-    ``base_url_of(account_id)`` gives the API address (and credentials live in the
-    executor environment). The work list is one row per missing page, grouped per
-    account-day on the driver; every group becomes one fetch run. Returns the next
-    free run id.
+    Every such account-day becomes a new run that is whole by itself: the pages already ok are
+    landed again under its id, beside the refetched ones, so a page that first failed and then
+    succeeded counts as ok. Where no page told how many there are, the whole day is fetched.
+    ``base_url_of(account_id)`` gives the API address (and credentials live in the executor
+    environment); ``fetch_options`` are those of ``fetch_days``. Returns the next free run id.
     """
-    todo = resume_order_fetch(spark, data_dir).groupBy("account_id", "business_date").agg(
-        F.sort_array(F.collect_set("page")).alias("pages")
+    runs, pages = _runs_pages(spark, data_dir)
+    last_pages = runs.groupBy(F.col("run_id").alias("from_run_id")).agg(F.max("last_page").alias("last_page"))
+    todo = (
+        ops.resume_order_fetch(runs, pages).groupBy("account_id", "business_date", "from_run_id")
+        .agg(F.sort_array(F.collect_set("page")).alias("pages")).join(last_pages, "from_run_id")
+        .orderBy("account_id", "business_date").collect()
     )
-    for row in todo.orderBy("account_id", "business_date").toLocalIterator():
-        fetch_day(spark, base_url_of(row.account_id), row.business_date, landing_dir,
-                  run_id=next_run_id, account_id=row.account_id, only_pages=list(row.pages),
-                  **fetch_options)
-        next_run_id += 1
-    return next_run_id
+    if not todo:
+        return next_run_id
+    numbered = list(enumerate(todo, start=next_run_id))
+    resumed = spark.createDataFrame([(row.from_run_id, run_id) for run_id, row in numbered if row.last_page],
+                                    "run_id bigint, new_run_id bigint")
+    kept = label_pages(pages.join(resumed, "run_id")).where(F.col("page_status") == PAGE_OK)
+    (kept.withColumn("run_id", F.col("new_run_id")).select(*pages.columns)
+     .write.mode("append").parquet(landing_dir))
+    fetch_days(spark, [{"base_url": base_url_of(row.account_id), "business_date": row.business_date.isoformat(),
+                        "run_id": run_id, "account_id": row.account_id,
+                        "pages": list(row.pages) if row.last_page else None} for run_id, row in numbered],
+               landing_dir, **fetch_options)
+    return next_run_id + len(todo)

@@ -21,6 +21,7 @@ list: fetch exactly these pages, as a restarted fetch does, without re-reading p
 fetches many account-days in one read: each becomes a task that fetches page 1,
 learns ``last_page`` and walks the remaining pages with the same pacing, so
 accounts are fetched in parallel while each account's request rate stays paced.
+A target with ``pages`` (list of numbers) fetches these pages alone.
 Rows carry ``run_id`` and ``account_id`` (from ``run_id``/``account_id`` options in
 single-day mode), matching the landed order_pages layout.
 
@@ -138,6 +139,7 @@ class AccountDay(InputPartition):
     business_date: str
     run_id: int | None
     account_id: int | None
+    pages: list[int] | None = None  # these pages alone, as when a fetch is resumed
 
 
 def fetch_page(transport, business_date: str, status: int, page: int, max_attempts: int,
@@ -185,7 +187,7 @@ class OrdersApiReader(DataSourceReader):
     def partitions(self):
         targets = self.options.get("targets")
         if targets:
-            return [AccountDay(t["base_url"], t["business_date"], t.get("run_id"), t.get("account_id"))
+            return [AccountDay(t["base_url"], t["business_date"], t.get("run_id"), t.get("account_id"), t.get("pages"))
                     for t in json.loads(targets)]
         only = self.options.get("only_pages")
         if only:
@@ -224,24 +226,22 @@ class OrdersApiReader(DataSourceReader):
             yield (run, account, day, page, code, attempts, _now(), body)
 
     def _read_account_day(self, target: AccountDay):
-        """Fetch one account-day from page 1 to its last page, pacing between pages.
+        """Fetch one account-day from page 1 to its last page, or its listed pages, pacing between pages.
 
-        A failed page 1 is landed with its status and ends the account-day; other
+        A failed page 1 is landed with its status and ends a whole account-day; other
         failed pages are landed and the walk goes on, so the audit sees every gap.
         """
         transport = make_transport({**self.options, "base_url": target.base_url})
         day = dt.date.fromisoformat(target.business_date)
-        code, attempts, body = fetch_page(transport, target.business_date, self.status, 1,
-                                          self.max_attempts, self.backoff_s)
-        yield (target.run_id, target.account_id, day, 1, code, attempts, _now(), body)
-        if code != 200:
-            return
-        last = _last_page(body)
-        for page in range(2, last + 1):
-            time.sleep(self.delay_s)
+        pages = list(target.pages or [1])
+        for i, page in enumerate(pages):
+            if i:
+                time.sleep(self.delay_s)
             code, attempts, body = fetch_page(transport, target.business_date, self.status, page,
                                               self.max_attempts, self.backoff_s)
             yield (target.run_id, target.account_id, day, page, code, attempts, _now(), body)
+            if page == 1 and code == 200 and not target.pages:
+                pages.extend(range(2, _last_page(body) + 1))
 
 
 class OrdersApiDataSource(DataSource):

@@ -10,6 +10,7 @@ import pytest
 
 from kitchenlens.operators.runs import audit_fetched_pages
 from kitchenlens.plans.fetching import fetch_day
+from kitchenlens.sources.orders_api import fetch_page
 from tests.golden import order, page_body, runs_frame
 
 DAY = dt.date(2024, 1, 15)
@@ -87,6 +88,33 @@ def test_many_account_days_in_one_read(spark, out_dir):
     assert got == [(1, 5, 1, 200, 1), (1, 5, 2, 200, 2), (1, 5, 3, 200, 1), (2, 6, 1, 504, 1)]
 
 
+def test_a_resumed_day_gives_the_full_report(spark, out_dir):
+    from kitchenlens.plans.daily import IncompleteFetchError, run_daily_report
+    from kitchenlens.plans.fetching import resume_fetches
+
+    tables, reports = os.path.join(out_dir, "tables"), os.path.join(out_dir, "reports")
+    landing, runs = os.path.join(tables, "order_pages.parquet"), os.path.join(tables, "fetch_runs.parquet")
+    broken = _script(os.path.join(out_dir, "a"), {1: [(200, _ok(1))], 2: [(504, "<html>")], 3: [(200, _ok(3))]})
+    fetch_day(spark, broken, DAY, landing, run_id=1, account_id=5, delay_s=0, backoff_s=0, runs_dir=runs)
+    with pytest.raises(IncompleteFetchError):
+        run_daily_report(spark, tables, reports, DAY + dt.timedelta(days=1))
+    mended = _script(os.path.join(out_dir, "b"), {2: [(200, _ok(2))]})
+    assert resume_fetches(spark, tables, lambda account: mended, landing, next_run_id=2, runs_dir=runs,
+                          delay_s=0, backoff_s=0) == 3
+    report = run_daily_report(spark, tables, reports, DAY + dt.timedelta(days=1))
+    assert [int(r.order_ref) for r in report.valid_orders.orderBy("position").collect()] == [1, 2, 3]
+
+
+def test_waits_double_after_each_rate_limit():
+    class Limited:
+        def get(self, business_date, status, page):
+            return 429, "{}"
+
+    waits = []
+    assert fetch_page(Limited(), str(DAY), 4, 1, 3, 4.0, waits.append) == (429, 3, "{}")
+    assert waits == [4, 8, 16]
+
+
 def test_resume_fetches_only_missing_pages_and_queue(spark, out_dir):
     from kitchenlens.plans.fetching import queue_unfetched_days, resume_fetches
 
@@ -103,6 +131,6 @@ def test_resume_fetches_only_missing_pages_and_queue(spark, out_dir):
     nxt = resume_fetches(spark, tables, lambda account: url, landing, next_run_id=10, delay_s=0, backoff_s=0)
     assert nxt == 11
     got = [(r.run_id, r.account_id, r.page, r.http_status) for r in spark.read.parquet(landing).collect()]
-    assert got == [(10, 5, 2, 200)]
+    assert sorted(got) == [(10, 5, 1, 200), (10, 5, 2, 200)]  # page 1 is kept, page 2 fetched
     queue = queue_unfetched_days(spark, tables, os.path.join(out_dir, "queue"))
     assert queue.count() == 0
