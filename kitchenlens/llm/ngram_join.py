@@ -175,8 +175,9 @@ def similar_documents(docs: DataFrame, *, width: int = 4, percent: int = 85, lea
     posted = table.select("group", F.explode("prefix").alias("list"))
     shared = posted.groupBy("list").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("list")
     wide = members.groupBy("group").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a != b").select("group")
-    (posted.join(shared, "list").join(members, "group").select("list", "set_id", "n", *OF_SET)
-     .union(members.join(wide, "group").select("group", "set_id", "n", *OF_SET)).distinct().write.parquet(f"{path}/lists"))
+    (posted.join(shared, "list").join(members, "group").select("list", "set_id", "n", *OF_SET, F.lit(False).alias("of_group"))
+     .union(members.join(wide, "group").select("group", "set_id", "n", *OF_SET, F.lit(True)))
+     .distinct().write.parquet(f"{path}/lists"))
     lists = spark.read.parquet(f"{path}/lists")
 
     # The other set of a pair has its size in m and its bitmap in q0 to q3.
@@ -205,13 +206,18 @@ def similar_documents(docs: DataFrame, *, width: int = 4, percent: int = 85, lea
     other = open_lists.where("component != main").select("list", F.col("set_id").alias("a"), F.col("n").alias("m"),
                                                          F.col("component").alias("from"),
                                                          *[F.col(p).alias(q) for p, q in zip(PARITY, others)])
+    in_order = F.col("a") < F.col("set_id")
     start = lambda c: F.col(c) - F.ceil(F.col(c) * percent / 100) + 1  # noqa: E731  length of a prefix
     left = (open_lists.join(other, "list").where((F.col("component") != F.col("from")) & fits
                                                  & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("set_id"))))
             .groupBy(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b"))
-            .agg(F.count("*").alias("common"), F.max("n").alias("n"), F.max("m").alias("m"))
-            # Beyond those counted, no more shingles can be shared than follow the prefixes.
-            .where((F.col("common") + F.greatest(F.col("n") - start("n"), F.col("m") - start("m")) + 1 >= need)
+            .agg(F.count("*").alias("common"), F.bool_or("of_group").alias("of_group"),
+                 F.first(F.when(in_order, F.col("m")).otherwise(F.col("n"))).alias("n"),
+                 F.first(F.when(in_order, F.col("n")).otherwise(F.col("m"))).alias("m"))
+            # Beyond those counted, no more shingles can be shared than follow the prefixes. Sets of one
+            # group share their whole prefix, which isn't counted where no other group has its shingles.
+            .where(F.col("of_group")
+                   | (F.col("common") + F.greatest(F.col("n") - start("n"), F.col("m") - start("m")) + 1 >= need)
                    | (F.col("common") >= F.least(start("n"), start("m")))))
     compared(left.select("a", "b"), texts, width, percent).write.parquet(f"{path}/more-links")
     parts = connected_components(links.union(spark.read.parquet(f"{path}/more-links")))

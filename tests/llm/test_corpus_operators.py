@@ -93,6 +93,21 @@ def test_similar_documents(docs):
     assert ngram_join.keep_one_of_each(docs).where("doc_id in (4, 5)").count() == 1
 
 
+def test_similar_sets_that_only_their_own_group_lists(spark):
+    """Eight sets of a group share their rarest words; two of them differ in one word, the others in most."""
+    rows = []
+    for g in range(5):
+        words = sorted((f"g{g}w{i}" for i in range(800)), key=lambda w: ngram_join.shingles(w, 1, ngram_join.Words())[0])
+        prefix, rest = words[:16], words[16:]
+        sets = [rest[84 * i:84 * (i + 1)] for i in range(7)]
+        sets.append([*sets[0][1:], rest[-1]])
+        rows += [(100 * g + i, " ".join(prefix + own)) for i, own in enumerate(sets)]
+        # Has every word once more, and so many of its own that it is like no other text.
+        rows.append((100 * g + 50, " ".join(rest + [f"g{g}own{i}" for i in range(800)])))
+    got = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), width=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - 7 if i % 100 == 7 else i for i, _ in rows}
+
+
 def test_vector_searches_with_broken_vectors(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(40, 4)).round(3)
