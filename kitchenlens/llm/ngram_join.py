@@ -251,15 +251,18 @@ def compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each group of similar ones: that with the smallest id.
+    """``docs`` with one row of each group of similar ones: that with the smallest id.
 
-    Of rows that share this id one stays. Options are those of ``similar_documents``.
+    Rows are told apart by a key of their own, so ids may be null or repeated; a null id counts as
+    the largest. Options are those of ``similar_documents``.
     """
-    groups = cut_lineage(similar_documents(docs, **options))
-    goes = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    repeated = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id")
-    kept = docs.join(broadcast_if_small(goes, 1_000_000), docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
-    if repeated.isEmpty():
-        return kept
-    same = F.col("doc_id") == F.col("_id")
-    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+    # Written, since the keys of rows read anew could differ.
+    path = new_output_dir(docs.sparkSession, "keyed-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = docs.sparkSession.read.parquet(path)
+    groups = cut_lineage(similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"), **options)
+                         .select(F.col("doc_id").alias("_row"), "component_id"))
+    stays = (groups.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("least")).select("least._row"))
+    goes = cut_lineage(groups.select("_row").join(stays, "_row", "left_anti"))
+    return keyed.join(broadcast_if_small(goes, 1_000_000), "_row", "left_anti").select(docs.columns)

@@ -108,6 +108,13 @@ def test_similar_sets_that_only_their_own_group_lists(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i - 7 if i % 100 == 7 else i for i, _ in rows}
 
 
+def test_near_copies_go_by_row(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcde"]
+    rows = [(1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[2]), (2, texts[3]), (2, texts[4]), (2, texts[0])]
+    kept = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == list(zip(texts, [1, None, None, 2, 2]))
+
+
 def test_vector_searches_with_broken_vectors(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(40, 4)).round(3)
