@@ -21,8 +21,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the documents in no language: those without text or letters."""
-    known = language.identify_language(docs, language.train(docs))
+    """Without the documents in no language: those without text or letters.
+
+    If no document names its language there is no network to ask, and the letters alone decide.
+    """
+    network = language.train(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(language.SQL_LETTER))
+    known = language.identify_language(docs, network)
     return known.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
 
 

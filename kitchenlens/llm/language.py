@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from kitchenlens.session import ship_package
 
 LETTER = re.compile(r"[^\W\d_]")
+SQL_LETTER = r"[\p{L}\p{Nl}\p{No}]"  # the same for Spark's own functions
 UNDETERMINED = "und"
 WINDOW = 64  # bytes that the network reads at a time
 PADDING = 256  # stands after the last byte of a text

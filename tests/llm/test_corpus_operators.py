@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kitchenlens.llm import byte_bpe, cover_tree_search, language, line_dedup, ngram_join, packing
 from kitchenlens.llm import permutation_index, token_counts, toxicity, web_archives
 
@@ -144,6 +145,12 @@ def test_models_learn_and_handle_missing_text(spark, docs):
     assert toxicity.score_toxicity(docs, toxicity.train(docs, labels.limit(0))).where("score != 0.5").isEmpty()
 
 
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "some words", None), (2, "日本", None), (3, "12 _ 3!", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_unknown_language(spark, docs, "").collect()) == [1, 2]
+
+
 def test_archives_of_both_versions(spark, tmp_path):
     def archive(version, more):
         head = f"{version} 0 x\nURL fields\n"
