@@ -9,8 +9,9 @@
   only the stored pages of the business dates a micro-batch touched.
 
 Exact copies of a landed page are dropped by a streaming de-duplication keyed on
-(run_id, page). There is no watermark, since a file may land late; the state holds one
-key per page.
+(run_id, page, fetched_at, http_status), so a page that failed and was fetched again under the
+same run counts. There is no watermark, since a file may land late; the state holds one key
+per fetch of a page.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ from kitchenlens.streaming.common import (
 
 def landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order_pages stream with exact page copies dropped, in whatever order the files land."""
-    return stream_table(spark, data_dir, "order_pages").dropDuplicates(["run_id", "page"])
+    return stream_table(spark, data_dir, "order_pages").dropDuplicates(
+        ["run_id", "page", "fetched_at", "http_status"])
 
 
 def _batch_outcomes(batch: DataFrame, zone: str) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +89,7 @@ def stream_page_extraction(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir = out_dir or new_output_dir(spark, "stream-extraction")
     run_until_caught_up(start_page_extraction(spark, data_dir, out_dir))
     facts = read_store(spark, os.path.join(out_dir, "order_facts"))
-    return facts.select("run_id", "page", "pos", *FACT_COLUMNS)
+    return facts.select("run_id", "page", "pos", *FACT_COLUMNS).dropDuplicates(["run_id", "page", "pos"])
 
 
 def start_branch_report(spark: SparkSession, data_dir: str, out_dir: str,
@@ -154,7 +156,12 @@ def start_fetch_progress(spark: SparkSession, data_dir: str, out_dir: str):
         pages = (
             spark.read.parquet(pages_path).where(F.col("business_date").isin(dates))
             .join(touched.select("run_id"), "run_id", "left_semi")
-            .dropDuplicates(["run_id", "page"])
+            # Of several fetches of a page the last one that succeeded counts.
+            .groupBy("run_id", "page").agg(
+                F.bool_or("ok").alias("ok"),
+                F.max_by("elements", F.struct("ok", "fetched_at")).alias("elements"),
+                F.max("fetched_at").alias("fetched_at"),
+            )
         )
         progress = pages.groupBy("run_id").agg(
             F.count(F.lit(1)).alias("pages_landed"),

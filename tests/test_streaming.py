@@ -32,6 +32,28 @@ def test_extraction_stream_restarts_without_loss_or_repeats(spark, small_dir, ou
           page_feed.extract_page_orders(spark, small_dir))
 
 
+def test_page_that_succeeds_after_a_failure_counts(spark, small_dir, out_dir):
+    pages = read_table(spark, small_dir, "order_pages")
+    run_id = sp.stream_page_extraction(spark, small_dir).first().run_id
+    good = pages.where((F.col("run_id") == run_id) & (F.col("http_status") == 200)).dropDuplicates(["run_id", "page"])
+    failed = good.withColumns({"http_status": F.lit(429).cast("int"), "body": F.lit(None).cast("string"),
+                               "fetched_at": F.col("fetched_at") - F.expr("INTERVAL 1 HOUR")}).select(good.columns)
+    read_table(spark, small_dir, "fetch_runs").write.parquet(f"{out_dir}/in/fetch_runs.parquet")
+    jobs = {"facts": sp.stream_page_extraction, "report": sp.stream_branch_report, "progress": sp.stream_fetch_progress}
+    failed.write.parquet(f"{out_dir}/in/order_pages.parquet")
+    sp.run_until_caught_up(sp.start_page_extraction(spark, f"{out_dir}/in", f"{out_dir}/facts"))
+    sp.run_until_caught_up(sp.start_branch_report(spark, f"{out_dir}/in", f"{out_dir}/report"))
+    assert jobs["progress"](spark, f"{out_dir}/in", f"{out_dir}/progress").first().pages_ok == 0
+    good.write.mode("append").parquet(f"{out_dir}/in/order_pages.parquet")
+    got = {name: job(spark, f"{out_dir}/in", f"{out_dir}/{name}") for name, job in jobs.items()}
+    want = page_feed.extract_page_orders(spark, f"{out_dir}/in")
+    assert want.count() > 0
+    _same(got["facts"].select(*FACT_COLUMNS), want)
+    _same(got["report"], page_feed.backfill_branch_reports(spark, f"{out_dir}/in"))
+    progress = got["progress"].first()
+    assert (progress.pages_landed, progress.pages_ok) == (good.count(), good.count())
+
+
 def test_order_streams_equal_batch(spark, small_dir):
     o = read_table(spark, small_dir, "pos_orders")
     rest = [c for c in versions.POS_COLUMNS if c not in ("reference", "updated_at")]
