@@ -131,31 +131,39 @@ def fit(windows: np.ndarray, languages: list[str], which: np.ndarray, *, size: i
 
 
 def train(docs: DataFrame, *, rows_per_language: int = 1000, windows_per_text: int = 8) -> Network | None:
-    """Learns from ``text`` and ``lang`` of a sample of about ``rows_per_language`` rows of each language.
+    """Learns from ``text`` and ``lang`` of a sample of about ``rows_per_language`` texts of each language.
 
-    Rows are drawn by a hash of their text, and windows evenly from the whole text. Rows without
+    Texts are drawn by their hash, each once however many copies it has, and windows evenly from the whole text. Rows without
     a language or a letter teach nothing; without any other row there is no network.
     """
     ship_package(docs.sparkSession)
     docs = docs.where("lang is not null and text is not null").select(F.col("text").cast("string"), F.col("lang").cast("string"))
-    counts = {row.lang: row["count"] for row in docs.groupBy("lang").count().collect()}
+    docs = docs.withColumn("key", F.xxhash64("text"))
+    counts = {row.lang: row["count"] for row in docs.select("lang", "key").distinct().groupBy("lang").count().collect()}
     if not counts:
         return None
     every = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, max(1, n // rows_per_language))])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             out = []
-            for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist(), strict=True):
+            for text, *which in zip(batch.column("text"), batch.column("lang").to_pylist(), batch.column("key").to_pylist(),
+                                    strict=True):
+                if tuple(which) in seen:
+                    continue
+                seen.add(tuple(which))
                 if LETTER.search(text.as_py()):
                     rows = cut_windows(text.as_py().encode())
                     chosen = np.unique(np.linspace(0, len(rows) - 1, windows_per_text).astype(int))
-                    out.append((lang, rows[chosen].astype("<i2").tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], k) for i, k in enumerate((pa.string(), pa.binary()))],
-                                             ["lang", "windows"])
-
-    sample = (docs.where(F.pmod(F.xxhash64("text"), every[F.col("lang")]) == 0)
-              .mapInArrow(windows, "lang string, windows binary").collect())
+                    out.append((*which, rows[chosen].astype("<i2").tobytes()))
+            kinds = pa.string(), pa.int64(), pa.binary()
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], k) for i, k in enumerate(kinds)],
+                                             ["lang", "key", "windows"])
+
+    sample = (docs.where(F.pmod("key", every[F.col("lang")]) == 0)
+              .mapInArrow(windows, "lang string, key bigint, windows binary")
+              .dropDuplicates(["lang", "key"]).select("lang", "windows").collect())
     if not sample:
         return None
     sample.sort()

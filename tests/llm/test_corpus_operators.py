@@ -151,6 +151,13 @@ def test_documents_without_language_labels_stay(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_unknown_language(spark, docs, "").collect()) == [1, 2]
 
 
+def test_copies_do_not_thin_out_a_language(spark):
+    texts = [("the same words again", "en")] * 3000 + [(f"{own} {i}", lang) for i in range(20) for own, lang in (
+        ("the and of that is", "en"), ("der und die nicht ist", "de"))]
+    network = language.train(spark.createDataFrame(texts, "text string, lang string"), rows_per_language=20)
+    assert network.languages == ["de", "en"]
+
+
 def test_archives_of_both_versions(spark, tmp_path):
     def archive(version, more):
         head = f"{version} 0 x\nURL fields\n"
