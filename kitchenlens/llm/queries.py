@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchenlens.llm import byte_bpe, cover_tree_search, language, line_dedup, ngram_join, packing, permutation_index
-from kitchenlens.llm import token_counts, toxicity
+from kitchenlens.llm import byte_bpe, cover_tree_search, language, lexical_search, line_dedup, ngram_join, packing
+from kitchenlens.llm import permutation_index, token_counts, toxicity
 
 
 def vocabulary_file(name: str) -> str:
@@ -82,3 +82,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     network = language.train(docs.where(~fold(4, 2)))
     return language.identify_language(docs.select("doc_id", "text"), network).select(
         "doc_id", fold(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by their words."""
+    return lexical_search.rank_documents(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
