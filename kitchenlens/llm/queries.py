@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenlens.llm import byte_bpe, cover_tree_search, language, lexical_search, line_dedup, ngram_join, packing
-from kitchenlens.llm import permutation_index, token_counts, toxicity
+from kitchenlens.llm import permutation_index, quality_rules, token_counts, toxicity
 
 
 def vocabulary_file(name: str) -> str:
@@ -87,3 +87,9 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten documents that fit each benchmark item best by their words."""
     return lexical_search.rank_documents(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the quality rules count in every document, and whether they keep it."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang", "source")
+    return quality_rules.judge_quality(docs).select("doc_id", "quality.*")
