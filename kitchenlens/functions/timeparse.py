@@ -91,6 +91,13 @@ def epoch_seconds(ts: Column | str) -> Column:
     return day * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ wall-clock reading."""
+    ts = _col(ts)
+    whole_minutes = epoch_seconds(ts) - F.second(ts)
+    return whole_minutes * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 def duration_minutes(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from start to end as minutes rounded to 2 decimals.
 

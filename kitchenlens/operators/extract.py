@@ -88,11 +88,13 @@ def _empty_like(v: Column, kind: Column, text: Column) -> Column:
     )
 
 
-def classify_elements(elements: DataFrame, keep: list[str], zone: str = DEFAULT_ZONE) -> DataFrame:
+def classify_elements(elements: DataFrame, keep: list[str], zone: str = DEFAULT_ZONE,
+                      with_created_at: bool = False) -> DataFrame:
     """Turn element rows (``keep`` columns plus ``pos`` and VARIANT ``e``) into outcome rows.
 
     Output: ``keep``, ``pos``, ``reject_reason`` (null when accepted), ``raw`` (the
     element as JSON text, only for rejects) and the eight fact columns (null for rejects).
+    ``with_created_at`` adds the local ``created_at``, null where it is missing or unreadable.
 
     The work is staged so each JSON member is looked up once and each derived value
     computed once: every stage reads the columns of the one before. The last stage
@@ -148,6 +150,9 @@ def classify_elements(elements: DataFrame, keep: list[str], zone: str = DEFAULT_
         "kitchen_done": utc_to_local(done, zone),
         "period_minutes": duration_minutes(received, done),
     }
+    if with_created_at:
+        text = F.try_variant_get(e, "$.created_at", "string")
+        facts["created_at"] = utc_to_local(utc_from_fields(kitchen_fields(text)), zone)
     row = F.struct(
         F.col("reject_reason").alias("reject_reason"),
         F.when(~ok, F.to_json(e)).alias("raw"),

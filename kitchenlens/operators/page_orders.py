@@ -26,16 +26,27 @@ def _origin(pages: DataFrame) -> DataFrame:
     return pages.withColumnRenamed("business_date", "run_date")
 
 
-def all_order_outcomes(pages: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+# Up to this many runs, pages of other runs are left out before their bodies are parsed.
+SELECTED_RUNS = 2_000_000
+
+
+def all_order_outcomes(pages: DataFrame, zone: str = DEFAULT_ZONE, only: DataFrame | None = None,
+                       with_created_at: bool = False) -> DataFrame:
     """Every element of every status-200 page of any run, exact page copies once.
 
+    ``only`` limits the pages to those whose columns of its names (``run_id``, or ``run_id`` and
+    ``page``) match one of its rows. A set of bounded size is applied where pages are scanned, so no other body
+    is parsed; a larger one after parsing, so that no body is shuffled.
+
     Columns: ORIGIN, ``pos``, ``reject_reason``, ``raw`` and the eight fact columns.
     An unparseable page yields one row with a null ``pos``, reason
     ``unparseable_page`` and the body as ``raw``, so a single pass over the pages
     feeds the facts, the quarantine and the run counts. The body travels only with
     unparseable pages.
     """
-    labelled = label_pages(_origin(spread(pages, "run_id", "page")))
+    small = only is not None and only.count() <= SELECTED_RUNS
+    chosen = pages.join(F.broadcast(only), only.columns, "left_semi") if small else pages
+    labelled = label_pages(_origin(spread(chosen, "run_id", "page", scan=pages)))
     status = F.col("page_status")
     usable = labelled.where(status.isin(PAGE_OK, PAGE_UNPARSEABLE)).select(
         *ORIGIN, "page_status", F.when(status == PAGE_UNPARSEABLE, F.col("body")).alias("_bad_body"), "data"
@@ -43,7 +54,7 @@ def all_order_outcomes(pages: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     elements = usable.select(
         *ORIGIN, "page_status", "_bad_body", F.posexplode_outer("data").alias("pos", "e")
     ).where((status == PAGE_UNPARSEABLE) | F.col("pos").isNotNull())
-    classified = classify_elements(elements, [*ORIGIN, "page_status", "_bad_body"], zone)
+    classified = classify_elements(elements, [*ORIGIN, "page_status", "_bad_body"], zone, with_created_at)
     bad_page = F.col("page_status") == PAGE_UNPARSEABLE
     outcomes = classified.select(
         *ORIGIN,
@@ -51,8 +62,9 @@ def all_order_outcomes(pages: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         F.when(bad_page, F.lit(UNPARSEABLE_PAGE)).otherwise(F.col("reject_reason")).alias("reject_reason"),
         F.when(bad_page, F.col("_bad_body")).otherwise(F.col("raw")).alias("raw"),
         *FACT_COLUMNS,
-    )
-    return outcomes.dropDuplicates(["run_id", "page", "pos"])
+        *(["created_at"] if with_created_at else []),
+    ).dropDuplicates(["run_id", "page", "pos"])
+    return outcomes if only is None or small else outcomes.join(only, only.columns, "left_semi")
 
 
 def used_run_ids(runs: DataFrame, pages: DataFrame) -> DataFrame:
@@ -60,34 +72,16 @@ def used_run_ids(runs: DataFrame, pages: DataFrame) -> DataFrame:
     return latest_runs(runs, pages).select("run_id")
 
 
-def order_outcomes(runs: DataFrame, pages: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def order_outcomes(runs: DataFrame, pages: DataFrame, zone: str = DEFAULT_ZONE,
+                   with_created_at: bool = False) -> DataFrame:
     """Element outcomes restricted to the used run of each account and date."""
-    return all_order_outcomes(pages, zone).join(used_run_ids(runs, pages), "run_id", "left_semi")
+    return all_order_outcomes(pages, zone, used_run_ids(runs, pages), with_created_at)
 
 
 def accepted_orders(outcomes: DataFrame) -> DataFrame:
-    """Accepted elements: ORIGIN, ``pos`` and the eight fact columns."""
-    return outcomes.where(F.col("reject_reason").isNull()).select(*ORIGIN, "pos", *FACT_COLUMNS)
-
-
-def rejected_elements(outcomes: DataFrame) -> DataFrame:
-    """Rejected elements (not whole pages) with their reason and JSON text."""
-    return outcomes.where(F.col("reject_reason").isNotNull() & F.col("pos").isNotNull()).select(
-        *ORIGIN, "pos", "reject_reason", "raw"
-    )
-
-
-def element_rows(outcomes: DataFrame) -> DataFrame:
-    """Outcome rows of real order elements (unparseable pages left out)."""
-    return outcomes.where(F.col("pos").isNotNull())
-
-
-def unparseable_pages(runs: DataFrame, pages: DataFrame, outcomes: DataFrame | None = None,
-                      zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Status-200 pages of used runs whose body is not an object with a data array, once each."""
-    if outcomes is None:
-        outcomes = order_outcomes(runs, pages, zone)
-    return outcomes.where(F.col("pos").isNull()).select(*ORIGIN, "pos", "reject_reason", "raw")
+    """Accepted elements: ORIGIN, ``pos``, the eight fact columns and ``created_at`` where it was read."""
+    extra = [c for c in outcomes.columns if c == "created_at"]
+    return outcomes.where(F.col("reject_reason").isNull()).select(*ORIGIN, "pos", *FACT_COLUMNS, *extra)
 
 
 def quarantine(runs: DataFrame, pages: DataFrame, zone: str = DEFAULT_ZONE,

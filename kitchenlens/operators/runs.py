@@ -9,7 +9,7 @@ page bodies are parsed where they are scanned and never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitchenlens.sources.pages import PAGE_MISSING, PAGE_OK, label_pages
@@ -123,6 +123,30 @@ def run_completeness(runs: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def complete_page_sets(runs: DataFrame, pages: DataFrame) -> DataFrame:
+    """One page set for each account and date, put together from all its runs.
+
+    Expected are the pages that the newest run with a known last page names, or page 1 alone. Each
+    comes from the earliest run that landed it well, so later runs only fill gaps. ``orders`` counts the
+    elements of that copy; ``complete`` tells whether the account and date lack no page.
+    """
+    run_order = F.struct("started_at", "run_id")
+    named = F.max(F.when(F.col("last_page").isNotNull(), F.struct("started_at", "run_id", "last_page")))
+    last_page = F.coalesce(F.col("newest.last_page"), F.lit(1))
+    expected = runs.groupBy("account_id", "business_date").agg(named.alias("newest")).select(
+        "account_id", "business_date", F.explode(F.sequence(F.lit(1), last_page)).alias("page"))
+    good = label_pages(pages).where(F.col("page_status") == PAGE_OK).select(
+        "run_id", "page", F.size("data").cast("long").alias("orders"))
+    sources = (
+        good.join(runs.select("run_id", "account_id", "business_date", "started_at"), "run_id")
+        .groupBy("account_id", "business_date", "page").agg(F.min(F.struct(run_order, "orders")).alias("first"))
+    )
+    day = Window.partitionBy("account_id", "business_date")
+    return expected.join(sources, ["account_id", "business_date", "page"], "left").select(
+        "account_id", "business_date", "page", F.col("first.col1.run_id").alias("source_run_id"),
+        F.col("first.orders").alias("orders"), F.every(F.col("first").isNotNull()).over(day).alias("complete"))
+
+
 def resume_order_fetch(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Pages a restarted fetch must request: every page of each day's newest run not labelled ok."""
     newest = newest_runs(runs).select("run_id")

@@ -76,14 +76,15 @@ def _drop_days_without_valid(metrics: DataFrame, dims: list[str]) -> DataFrame:
 
 
 def summary_v2(orders: DataFrame, dims: list[str] | None = None,
-               threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+               threshold: float = DEFAULT_THRESHOLD, parts: list[str] | None = None) -> DataFrame:
     """The newer summary: every accepted order counted, invalid ones included.
 
     One row per ``dims`` + (branch_code, branch_name) with both names non-null; a
-    ``dims`` group with no valid order at all gives no rows.
+    ``dims`` group with no valid order at all gives no rows. ``parts`` divide the rows further.
     """
-    dims = dims or []
-    m = _drop_days_without_valid(branch_metrics(orders, dims, threshold), dims)
+    dims, parts = dims or [], parts or []
+    m = _drop_days_without_valid(branch_metrics(orders, dims + parts, threshold), dims)
+    dims = dims + parts
     m = m.where(F.col("branch_id").isNotNull() & F.col("branch_name").isNotNull())
     return m.select(
         *dims,

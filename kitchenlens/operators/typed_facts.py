@@ -52,11 +52,12 @@ def _empty_text(text):
     return text.isNull() | (text == "")
 
 
-def order_outcomes(current: DataFrame, lookup: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def order_outcomes(current: DataFrame, lookup: DataFrame, zone: str = DEFAULT_ZONE,
+                   keep: list[str] | None = None) -> DataFrame:
     """Classify current reportable versions: facts for accepted ones, a reason for the rest.
 
-    Output: the eight fact columns, ``updated_at``, ``branch_key`` and ``reject_reason``
-    (null when accepted). Texts are split once and parsed once in staged selects; the
+    Output: the ``keep`` columns, the eight fact columns, ``updated_at``, ``branch_key`` and
+    ``reject_reason`` (null when accepted). Texts are split once and parsed once in staged selects; the
     result row leaves through ``inline`` so later filters do not re-run the parsing.
     """
     joined = current.join(lookup.withColumn("_known", F.lit(True)), "branch_key", "left")
@@ -88,13 +89,14 @@ def order_outcomes(current: DataFrame, lookup: DataFrame, zone: str = DEFAULT_ZO
         F.col("branch_key").alias("branch_key"),
         reason.alias("reject_reason"),
     )
-    return readings.select(F.inline(F.array(row)))
+    return readings.select(*(keep or []), F.inline(F.array(row)))
 
 
-def classify_current(orders: DataFrame, branches: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def classify_current(orders: DataFrame, branches: DataFrame, zone: str = DEFAULT_ZONE,
+                     keep: list[str] | None = None) -> DataFrame:
     """Current reportable versions of ``orders`` with facts and reject reasons."""
     current = current_versions(spread(orders, "reference")).where(F.col("status") == REPORTABLE_STATUS)
-    return order_outcomes(current, branch_lookup(branches), zone)
+    return order_outcomes(current, branch_lookup(branches), zone, keep)
 
 
 def table_order_facts(orders: DataFrame, branches: DataFrame, zone: str = DEFAULT_ZONE,

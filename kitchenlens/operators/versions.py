@@ -9,9 +9,11 @@ repeats, so a reference repeated many times never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kitchenlens.functions.timeparse import epoch_micros
+
 POS_COLUMNS = [
     "reference",
     "business_date",
@@ -25,6 +27,9 @@ POS_COLUMNS = [
 
 REPORTABLE_STATUS = 4
 
+# Sides of a restated report: as it was published, and as it stands now.
+PUBLISHED, CURRENT = "published", "current"
+
 
 def _latest_struct(cols: list[str]) -> Column:
     """Struct led by updated_at, so its maximum is the newest version."""
@@ -87,8 +92,6 @@ def voided_after_report(orders: DataFrame) -> DataFrame:
 
 def status_mix_daily(orders: DataFrame) -> DataFrame:
     """How current orders of each business date split across status codes."""
-    from pyspark.sql import Window
-
     current = current_versions(orders, ["reference", "business_date", "status", "updated_at"])
     counts = current.groupBy("business_date", "status").agg(F.count(F.lit(1)).alias("orders"))
     day_total = F.sum("orders").over(Window.partitionBy("business_date"))
@@ -102,12 +105,23 @@ def sync_cutoff(business_date: Column) -> Column:
 
 def hours_after(later: Column, earlier: Column) -> Column:
     """Hours from one TIMESTAMP_NTZ reading to another, without any session time zone."""
-    from kitchenlens.functions.timeparse import epoch_seconds
+    return (epoch_micros(later) - epoch_micros(earlier)) / 3_600_000_000
 
-    def exact(ts: Column) -> Column:
-        return (epoch_seconds(ts) - F.second(ts)).cast("double") + F.extract(F.lit("SECOND"), ts).cast("double")
 
-    return (exact(later) - exact(earlier)) / 3600
+def published_and_current(orders: DataFrame) -> DataFrame:
+    """Versions that a published report used, and those that hold now, told apart by ``side``.
+
+    A version was published if it was the newest of its order when the fetch of its own business date ran.
+    Whether it was follows from the time of the next version, so no date needs a pass of its own. A version
+    that was published and still holds has two rows.
+    """
+    rest = [c for c in POS_COLUMNS if c not in ("reference", "updated_at")]
+    versions = orders.groupBy("reference", "updated_at").agg(*[F.first(c).alias(c) for c in rest])
+    later = F.lead("updated_at").over(Window.partitionBy("reference").orderBy("updated_at"))
+    cutoff = sync_cutoff(F.col("business_date"))
+    published = (F.col("updated_at") <= cutoff) & (F.col("_later").isNull() | (F.col("_later") > cutoff))
+    sides = F.array_compact(F.array(F.when(published, F.lit(PUBLISHED)), F.when(F.col("_later").isNull(), F.lit(CURRENT))))
+    return versions.withColumn("_later", later).select(*POS_COLUMNS, F.explode(sides).alias("side"))
 
 
 def late_synced_orders(orders: DataFrame) -> DataFrame:
@@ -128,11 +142,6 @@ def late_synced_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def dates_needing_rerun(orders: DataFrame) -> DataFrame:
-    """Business dates with at least one late version: their reports must be rerun."""
-    return late_synced_orders(orders).where(F.col("late_versions") > 0).select("business_date")
-
-
 def newest_first(orders: DataFrame) -> DataFrame:
     """Orders in the API's listing order: newest created first, ties by larger reference."""
     return orders.orderBy(F.desc("created_at"), F.desc("reference"))

@@ -36,10 +36,11 @@ from kitchenlens.operators.summary import (
     summary_v1,
     summary_v2,
 )
-from kitchenlens.plans.sinks import read_date, write_dates
+from kitchenlens.plans.sinks import CSV_OPTIONS, partition_path, read_date, write_dates
 from kitchenlens.session import new_output_dir
 from kitchenlens.sources.pages import PAGE_OK
 from kitchenlens.sources.tables import read_table
+from kitchenlens.streaming.common import is_dir
 
 DEFAULT_AS_OF = dt.date(2025, 11, 21)
 
@@ -217,9 +218,10 @@ def run_daily_report(
     report.outcomes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = run_counts(report)
+        day = report.business_date
         if counts["valid"] == 0:
+            _clear_day(spark, out_dir, day, fmt)
             return None
-        day = report.business_date
         write_dates(_with_partition(report.summary, day), os.path.join(out_dir, SUMMARY_TABLE),
                     [day], ["branch_code", "branch_name"], fmt)
         if layout == "v1":
@@ -239,6 +241,15 @@ def run_daily_report(
     return report
 
 
+def _clear_day(spark: SparkSession, out_dir: str, day: dt.date, fmt: str) -> None:
+    """Empty ``day`` in the report tables that have it, so that an earlier report doesn't outlive its orders."""
+    for table in (SUMMARY_TABLE, VALID_TABLE, INVALID_TABLE, DETAIL_TABLE_V1, QUARANTINE_TABLE, REPORT_INDEX_TABLE):
+        path = partition_path(os.path.join(out_dir, table), day)
+        if is_dir(spark, path):
+            old = spark.read.format(fmt).options(**(CSV_OPTIONS if fmt == "csv" else {})).load(path)
+            spark.createDataFrame([], old.schema).write.mode("overwrite").format(fmt).save(path)
+
+
 def read_written(spark: SparkSession, out_dir: str, table: str, day: dt.date,
                  fmt: str = "parquet") -> DataFrame:
     """One day of a written report table, with the report's column names."""
@@ -247,14 +258,13 @@ def read_written(spark: SparkSession, out_dir: str, table: str, day: dt.date,
 
 def _written_or_plan(spark: SparkSession, data_dir: str, as_of: dt.date, layout: str,
                      table: str, pick) -> DataFrame:
-    """Run the job and read ``table`` back; a day without timed orders writes nothing,
-    so its rows are then the planned ones (empty for the summaries)."""
+    """Run the job and read ``table`` back; a day without timed orders has no report and so no rows."""
     planned = build_daily_report(spark, data_dir, as_of, layout)
     out = new_output_dir(spark, f"daily-{layout}")
     report = run_daily_report(spark, data_dir, out, as_of, layout, allow_partial=True, report=planned)
     plan = pick(planned)
     if report is None:
-        return plan
+        return plan.limit(0)
     return read_written(spark, out, table, report.business_date).select(*plan.columns)
 
 

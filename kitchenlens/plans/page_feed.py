@@ -12,7 +12,7 @@ import datetime as dt
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitchenlens.functions.timeparse import DEFAULT_ZONE, previous_business_date, report_name
@@ -20,17 +20,15 @@ from kitchenlens.operators.extract import FACT_COLUMNS
 from kitchenlens.operators.page_orders import (
     accepted_orders,
     all_order_outcomes,
-    element_rows,
     order_outcomes,
     quarantine,
-    unparseable_pages,
     with_listing_position,
 )
-from kitchenlens.operators.runs import eligible_run_ids, latest_runs
+from kitchenlens.operators.runs import complete_page_sets, eligible_run_ids, latest_runs
 from kitchenlens.operators.summary import DEFAULT_THRESHOLD, V2_COLUMNS, summary_v1, summary_v2
 from kitchenlens.plans.daily import INVALID_TABLE, QUARANTINE_TABLE, SUMMARY_TABLE, VALID_TABLE
 from kitchenlens.plans.sinks import CSV_OPTIONS, read_dataset, write_dates
-from kitchenlens.session import by_date_for_writing, new_output_dir
+from kitchenlens.session import by_date_for_writing, cut_lineage, new_output_dir
 from kitchenlens.sources.tables import read_table
 
 ORDER_FACTS_TABLE = "order_facts"
@@ -55,14 +53,15 @@ def quarantine_page_rejects(spark: SparkSession, data_dir: str, zone: str = DEFA
 
 
 def run_page_extraction(spark: SparkSession, data_dir: str, out_dir: str,
-                        zone: str = DEFAULT_ZONE) -> None:
+                        zone: str = DEFAULT_ZONE) -> dict[str, int]:
     """Write the order facts of used pages and their quarantine, partitioned by business date.
 
     Facts are partitioned by the order's own business date; the quarantine by the
-    date its run fetched.
+    date its run fetched. Returns the OUTCOME_COUNTS of all dates, observed while the facts are written.
     """
     runs, pages = _inputs(spark, data_dir)
-    outcomes = order_outcomes(runs, pages, zone).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = Observation()
+    outcomes = order_outcomes(runs, pages, zone).observe(counts, *outcome_counts()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         facts = accepted_orders(outcomes).select("run_id", "page", "pos", *FACT_COLUMNS)
         (by_date_for_writing(facts, "run_id", "page", "pos").write.mode("overwrite")
@@ -76,52 +75,47 @@ def run_page_extraction(spark: SparkSession, data_dir: str, out_dir: str,
          .parquet(os.path.join(out_dir, QUARANTINE_TABLE)))
     finally:
         outcomes.unpersist()
+    return counts.get
 
 
 def page_reject_summary(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Quarantined elements and pages per business date and reason, with their share of elements."""
     runs, pages = _inputs(spark, data_dir)
-    outcomes = order_outcomes(runs, pages, zone)
-    rejects = quarantine(runs, pages, zone, outcomes).groupBy("run_date", "reject_reason").agg(
-        F.count(F.lit(1)).alias("rejects")
+    counts = order_outcomes(runs, pages, zone).groupBy("run_date", "reject_reason").agg(
+        F.count(F.lit(1)).alias("rejects"), F.count("pos").alias("_of_elements")
     )
-    elements = element_rows(outcomes).groupBy("run_date").agg(F.count(F.lit(1)).alias("_elements"))
+    elements = F.sum("_of_elements").over(Window.partitionBy("run_date"))
     share = F.when(F.col("_elements") > 0, F.col("rejects") / F.col("_elements"))
-    return rejects.join(elements, "run_date", "left").select(
+    return counts.withColumn("_elements", elements).where(F.col("reject_reason").isNotNull()).select(
         F.col("run_date").alias("business_date"), "reject_reason", "rejects", share.alias("share_of_elements")
     )
 
 
 def report_run_counts(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD,
                       zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The run log of the daily report: elements received, rejected, accepted, valid, invalid, delayed."""
+    """The run log of the daily report: elements received, rejected, accepted, valid, invalid, delayed.
+
+    One aggregation over the outcomes, in which an unparseable page is a row without ``pos``.
+    """
     runs, pages = _inputs(spark, data_dir)
-    outcomes = order_outcomes(runs, pages, zone)
-    ok = F.col("reject_reason").isNull()
-    pm = F.col("period_minutes")
-    counts = element_rows(outcomes).groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("elements"),
-        F.count_if(~ok).alias("rejected"),
-        F.count_if(ok).alias("accepted"),
-        F.count_if(ok & pm.isNotNull()).alias("valid"),
-        F.count_if(ok & pm.isNull()).alias("invalid"),
-        F.count_if(ok & (pm > threshold)).alias("delayed"),
-    )
-    unparseable = unparseable_pages(runs, pages, outcomes).groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("unparseable_pages")
-    )
+    counts = order_outcomes(runs, pages, zone).groupBy("run_date").agg(*outcome_counts(threshold))
     dates = latest_runs(runs, pages).select(F.col("business_date").alias("run_date")).distinct()
-    cols = ["elements", "rejected", "accepted", "valid", "invalid", "delayed", "unparseable_pages"]
-    return (
-        dates.join(counts, "run_date", "left")
-        .join(unparseable, "run_date", "left")
-        .select(
-            F.col("run_date").alias("business_date"),
-            *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols],
-        )
+    return dates.join(counts, "run_date", "left").select(
+        F.col("run_date").alias("business_date"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in OUTCOME_COUNTS],
     )
 
 
+OUTCOME_COUNTS = ["elements", "rejected", "accepted", "valid", "invalid", "delayed", "unparseable_pages"]
+
+
+def outcome_counts(threshold: float = DEFAULT_THRESHOLD) -> list[Column]:
+    """The OUTCOME_COUNTS of outcome rows, as aggregates."""
+    ok, pm, element = F.col("reject_reason").isNull(), F.col("period_minutes"), F.col("pos").isNotNull()
+    conditions = [element, element & ~ok, ok, ok & pm.isNotNull(), ok & pm.isNull(), ok & (pm > threshold), ~element]
+    return [F.count_if(c).alias(name) for name, c in zip(OUTCOME_COUNTS, conditions, strict=True)]
+
+
 def reportable_days(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per business date of any run: whether it has accepted orders and whether a report would be made."""
     runs, pages = _inputs(spark, data_dir)
@@ -225,7 +219,7 @@ def rerun_changes(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE)
     pair = pair.withColumn(
         "_runs", F.count(F.lit(1)).over(Window.partitionBy("account_id", "business_date"))
     ).where(F.col("_runs") == 2).select("run_id", "account_id", "business_date", "_rank")
-    accepted = accepted_orders(all_order_outcomes(pages, zone)).where(
+    accepted = accepted_orders(all_order_outcomes(pages, zone, pair.select("run_id"))).where(
         F.col("branch_id").isNotNull() & F.col("branch_name").isNotNull()
     )
     per_run = accepted.groupBy("run_id", "branch_id", "branch_name").agg(F.count(F.lit(1)).alias("_n"))
@@ -264,6 +258,9 @@ def run_backfill(spark: SparkSession, runs: DataFrame, pages: DataFrame, out_dir
         write_dates(summary, os.path.join(out_dir, SUMMARY_TABLE), dates,
                     ["branch_code", "branch_name"], fmt)
         timed = F.col("period_minutes").isNotNull()
+        # A date without a valid order has no report, so its invalid orders aren't listed either.
+        reported = accepted.where(timed).select("run_date").distinct()
+        accepted = accepted.join(F.broadcast(reported), "run_date", "left_semi")
         for table, cond in ((VALID_TABLE, timed), (INVALID_TABLE, ~timed)):
             detail = with_listing_position(
                 accepted.where(cond), ["run_date"]
@@ -281,6 +278,49 @@ def run_backfill(spark: SparkSession, runs: DataFrame, pages: DataFrame, out_dir
     return dates
 
 
+INCOMPLETE_TABLE = "incomplete_days"
+
+
+def run_completed_days(runs: DataFrame, pages: DataFrame, out_dir: str, threshold: float = DEFAULT_THRESHOLD,
+                       zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Report the dates whose pages are all there when the runs of each account are put together.
+
+    Writes their branch summary, replacing these dates alone, and the table ``incomplete_days``: accounts
+    and dates that still lack pages, with the pages. Returns the page sets.
+    """
+    sets = cut_lineage(complete_page_sets(runs, pages))
+    missing = sets.where(~F.col("complete")).groupBy("account_id", "business_date").agg(
+        F.sort_array(F.collect_list(F.when(F.col("source_run_id").isNull(), F.col("page")))).alias("missing_pages"))
+    missing.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, INCOMPLETE_TABLE))
+    ready = sets.groupBy("business_date").agg(F.every("complete").alias("ready")).where("ready").select("business_date")
+    used = sets.join(ready, "business_date", "left_semi").select(F.col("source_run_id").alias("run_id"), "page")
+    summary = cut_lineage(_dated_summary(accepted_orders(all_order_outcomes(pages, zone, used)), threshold))
+    write_dates(summary.select("business_date", *V2_COLUMNS), os.path.join(out_dir, SUMMARY_TABLE),
+                [row.business_date for row in ready.collect()], ["branch_code", "branch_name"])
+    return sets
+
+
+def complete_interrupted_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which run each page of every account and date comes from when interrupted fetches are put together."""
+    return run_completed_days(*_inputs(spark, data_dir), new_output_dir(spark, "completed-days"))
+
+
+SHIFTS = {"night": 0, "morning": 6, "afternoon": 12, "evening": 18}  # each begins at this local hour
+
+
+def branch_shift_report(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD,
+                        zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The daily branch report split by the local shift in which orders were created."""
+    accepted = accepted_orders(order_outcomes(*_inputs(spark, data_dir), zone, with_created_at=True))
+    hour, shift = F.hour("created_at"), F.lit(None)
+    for name, start in SHIFTS.items():
+        shift = F.when(hour >= start, F.lit(name)).otherwise(shift)
+    reported = accepted.withColumn("shift", F.coalesce(shift, F.lit("unknown")))
+    return summary_v2(reported, ["run_date"], threshold, ["shift"]).select(
+        F.col("run_date").alias("business_date"), "branch_code", "branch_name", "shift",
+        *[c for c in V2_COLUMNS if c not in ("branch_code", "branch_name")])
+
+
 SUMMARY_SCHEMA = (
     "branch_code string, branch_name string, total_orders bigint, invalid_orders bigint, "
     "valid_orders bigint, delayed_orders bigint, `% of delayed orders` double, "

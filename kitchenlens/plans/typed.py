@@ -14,12 +14,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchenlens.functions.timeparse import DEFAULT_ZONE, kitchen_fields, utc_from_fields, utc_to_local
-from kitchenlens.operators import analytics, versions
+from kitchenlens.functions.timeparse import DEFAULT_ZONE, kitchen_fields, utc_from_fields
+from kitchenlens.operators import analytics, outages, versions
 from kitchenlens.operators.extract import FACT_COLUMNS
 from kitchenlens.operators.summary import DEFAULT_THRESHOLD, V2_COLUMNS, summary_v2
 from kitchenlens.operators.typed_facts import (
     branch_lookup,
+    classify_current,
     order_outcomes,
     table_order_rejects,
 )
@@ -80,14 +81,43 @@ def typed_branch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_report(spark, data_dir)
 
 
+RESTATED_FIGURES = ["total_orders", "delayed_orders", "pct_delayed_orders", "average_duration_orders"]
+
+
+def restated_branch_reports(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD,
+                            zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Branch figures that changed since their date was reported: as published and as they stand now.
+
+    Both sides come from one pass over the versions: each is classified once and counted on the side or
+    sides that it belongs to.
+    """
+    used = versions.published_and_current(_orders(spark, data_dir)).where(F.col("status") == versions.REPORTABLE_STATUS)
+    judged = order_outcomes(used, branch_lookup(_branches(spark, data_dir)), zone, ["side"]).where(F.col("reject_reason").isNull())
+    sides = summary_v2(judged, ["side", "business_date"], threshold)
+    figures = F.struct(*RESTATED_FIGURES)
+    both = sides.groupBy("business_date", "branch_code", "branch_name").agg(
+        *[F.max(F.when(F.col("side") == side, figures)).alias(side) for side in (versions.PUBLISHED, versions.CURRENT)])
+    return both.where(~F.col(versions.PUBLISHED).eqNullSafe(F.col(versions.CURRENT))).select(
+        "business_date", "branch_code", "branch_name",
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in RESTATED_FIGURES for side in (versions.PUBLISHED, versions.CURRENT)])
+
+
+def kitchen_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of three or more orders in a row that a branch's kitchen didn't time."""
+    judged = classify_current(_orders(spark, data_dir), _branches(spark, data_dir), keep=["created_at"])
+    return outages.kitchen_outages(judged.where(F.col("reject_reason").isNull()))
+
+
 def orders_after_reference(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY,
                            cursor: int = 0) -> DataFrame:
     """Incremental pull: facts of one business date with a reference above the cursor.
 
-    The cursor is applied to the raw table before versions are collapsed (it is a
-    condition on the key, so this is exact) and reaches the Parquet scan.
+    A first pass finds the references with any version of that date; the condition on the
+    cursor and the date reaches the Parquet scan. Only versions of these references are then collapsed.
     """
     orders = _orders(spark, data_dir).where(F.col("reference") > cursor)
+    of_day = orders.where(F.col("business_date") == F.lit(day)).select("reference").distinct()
+    orders = orders.join(of_day, "reference", "left_semi")
     return build_facts(orders, _branches(spark, data_dir)).where(F.col("business_date") == F.lit(day))
 
 
@@ -96,8 +126,11 @@ def latest_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.latest_order_versions(_orders(spark, data_dir))
 
 
-def kitchen_time_parsing(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Every distinct kitchen time text with its count, outcome and UTC and local readings."""
+def kitchen_time_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct kitchen time text with its count, outcome and UTC and local readings.
+
+    Local time is three hours ahead for all dates, also for misread ones before that was so.
+    """
     orders = _orders(spark, data_dir)
     texts = orders.select(
         F.explode(F.array(F.col("meta.pos.kitchen_received_at"), F.col("meta.pos.kitchen_done_at"))).alias("text")
@@ -111,7 +144,7 @@ def kitchen_time_parsing(spark: SparkSession, data_dir: str, zone: str = DEFAULT
         .otherwise(F.lit("bad"))
     )
     return parsed.select("text", "occurrences", outcome.alias("outcome"), "utc",
-                         utc_to_local(F.col("utc"), zone).alias("local"))
+                         (F.col("utc") + F.expr("INTERVAL 3 HOURS")).alias("local"))
 
 
 def orphan_branch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +169,14 @@ def status_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_synced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per business date, order versions that arrived after the daily fetch had run."""
-    return versions.late_synced_orders(_orders(spark, data_dir))
+    """Per business date, order versions that arrived after the daily fetch had run.
+
+    The dates whose reports must be rerun are written as the table ``dates_to_rerun``.
+    """
+    late = cut_lineage(versions.late_synced_orders(_orders(spark, data_dir)))
+    (late.where(F.col("late_versions") > 0).select("business_date").coalesce(1)
+     .write.parquet(os.path.join(new_output_dir(spark, "late-sync"), "dates_to_rerun")))
+    return late
 
 
 def negative_duration_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,17 +57,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
     """Hash-partition ``df`` on ``keys`` when its scan yields fewer tasks than there are cores.
 
     A table stored as a few large files (or one row group) scans as a few tasks,
     which would leave the expensive per-row work of parsing on a few cores. The
     keys are chosen to be the grouping of the next aggregation, which then needs no
     exchange of its own. A table that already scans as many tasks is returned as is,
-    keeping the map-side partial aggregation.
+    keeping the map-side partial aggregation. ``scan`` is the table that ``df`` selects rows from,
+    if it isn't a plain scan itself.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if (df if scan is None else scan).rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys)
 

@@ -90,6 +90,18 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("stop_reason", T.StringType()),
         ]
     ),
+    "till_entries": T.StructType(
+        [
+            T.StructField("entry_id", T.LongType()),
+            T.StructField("account_id", T.LongType()),
+            T.StructField("reference", T.LongType()),
+            T.StructField("business_date", T.DateType()),
+            T.StructField("till", T.IntegerType()),
+            T.StructField("branch_code", T.StringType()),
+            T.StructField("subtotal_price", T.DoubleType()),
+            T.StructField("created_at", T.TimestampNTZType()),
+        ]
+    ),
     "events": T.StructType(
         [
             T.StructField("event_id", T.LongType()),
