@@ -5,6 +5,8 @@ Jobs:
   backfill  write the report of every business date found in the landed pages
   facts     write the typed order facts and the orders set aside
   fetch     fetch one business day from the orders API into a landing folder
+  resume    fetch the pages that earlier fetches of an account left out
+  report    fetch one business day, resuming if it stops, and write its report
 """
 
 from __future__ import annotations
@@ -43,6 +45,16 @@ def main(argv: list[str] | None = None) -> int:
     fetch_p.add_argument("--runs", required=True, help="the fetch_runs table, which gets the run's row")
     fetch_p.add_argument("--after-reference", type=int, help="only orders with a larger reference")
     fetch_p.add_argument("--parallelism", type=int, default=1)
+    for job in ("resume", "report"):
+        job_p = sub.add_parser(job)
+        job_p.add_argument("--base-url", required=True)
+        job_p.add_argument("--tables", required=True, help="folder of order_pages and fetch_runs")
+        job_p.add_argument("--account-id", type=int, required=True)
+        job_p.add_argument("--day", type=dt.date.fromisoformat, required=job == "report", help="business date; by default all")
+        if job == "resume":
+            job_p.add_argument("--next-run-id", type=int, required=True)
+        else:
+            job_p.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"kitchenlens-{args.job}").getOrCreate()
@@ -67,6 +79,19 @@ def main(argv: list[str] | None = None) -> int:
 
         fetch_day(spark, args.base_url, args.day, args.landing, args.run_id, args.account_id,
                   parallelism=args.parallelism, after_reference=args.after_reference, runs_dir=args.runs)
+    elif args.job == "resume":
+        from kitchenlens.plans.fetching import resume_fetches
+        from kitchenlens.sources.tables import table_path
+
+        following = resume_fetches(spark, args.tables, lambda _: args.base_url, table_path(args.tables, "order_pages"),
+                                   args.next_run_id, [args.day] if args.day else None, [args.account_id],
+                                   runs_dir=table_path(args.tables, "fetch_runs"))
+        print(f"resumed {following - args.next_run_id} account-days")
+    elif args.job == "report":
+        from kitchenlens.plans.fetching import fetch_day_report
+
+        report = fetch_day_report(spark, args.tables, args.out, args.base_url, args.day, args.account_id)
+        print(report.name if report else f"no timed orders on {args.day}; nothing written")
     return 0
 
 

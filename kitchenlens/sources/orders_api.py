@@ -25,16 +25,14 @@ A target with ``pages`` (list of numbers) fetches these pages alone.
 Rows carry ``run_id`` and ``account_id`` (from ``run_id``/``account_id`` options in
 single-day mode), matching the landed order_pages layout.
 
-A ``file://`` base URL replays recorded responses instead of calling a server:
-the files under ``<root>/business_date=<yyyy-MM-dd>/page=<n>/`` hold one JSON line
-per successive response, ``{"status": 429, "body": "..."}``, as Spark writes them
-with ``partitionBy("business_date", "page").text(root)``; the last line repeats
-once used up.
+``transport`` (``module:class``) replaces the HTTP client where an API needs another one. The class
+takes the options and has ``get(business_date, status, page)``, which returns status and body.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import importlib
 import json
 import os
 import time
@@ -83,44 +81,13 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", errors="replace")
 
 
-class RecordedTransport:
-    """Replay recorded responses from a folder (one JSON line per successive response)."""
-
-    def __init__(self, root: str):
-        self.root = root
-        self.calls: dict[int, int] = {}
-
-    def _lines(self, business_date: str, page: int) -> list[dict]:
-        folder = os.path.join(self.root, f"business_date={business_date}", f"page={page}")
-        if not os.path.isdir(folder):
-            return []
-        lines: list[dict] = []
-        for name in sorted(os.listdir(folder)):
-            if name.startswith(("_", ".")):
-                continue
-            with open(os.path.join(folder, name), encoding="utf-8") as fh:
-                lines.extend(json.loads(line) for line in fh if line.strip())
-        lines.sort(key=lambda rec: rec.get("seq", 0))
-        return lines
-
-    def get(self, business_date: str, status: int, page: int) -> tuple[int, str]:
-        lines = self._lines(business_date, page)
-        if not lines:
-            return 404, '{"message":"not found"}'
-
-        n = self.calls.get(page, 0)
-        self.calls[page] = n + 1
-        rec = lines[min(n, len(lines) - 1)]
-        return int(rec["status"]), rec["body"]
-
-
-def make_transport(options: dict) -> HttpTransport | RecordedTransport:
-    """HTTP transport for the API, or a recorded-reply transport for a ``file://`` base URL."""
-    base = options["base_url"]
-    if base.startswith("file://"):
-        return RecordedTransport(urllib.parse.urlparse(base).path)
+def make_transport(options: dict):
+    """What sends the requests: HTTP, or the class that the option ``transport`` names."""
+    if named := options.get("transport"):
+        module, name = named.split(":")
+        return getattr(importlib.import_module(module), name)(options)
     token = os.environ.get(options.get("token_env", "ORDERS_API_TOKEN"))
-    return HttpTransport(base, token, float(options.get("timeout_s", 60)), options.get("after_reference"))
+    return HttpTransport(options["base_url"], token, float(options.get("timeout_s", 60)), options.get("after_reference"))
 
 
 @dataclass

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 KITCHEN_META = T.StructType(
@@ -128,5 +129,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Lazy scan of one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Lazy scan of one table with its declared schema; of fetch_runs, one row for each run."""
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return run_states(table) if name == "fetch_runs" else table
+
+
+def run_states(rows: DataFrame) -> DataFrame:
+    """The latest state of each run.
+
+    A run's row is written when it starts, again when the API has said how many pages there are, and when it
+    ends. A run that died is left with a null ``ended_at``.
+    """
+    keys = ["run_id", "account_id", "business_date"]
+    rest = [c for c in rows.columns if c not in keys]
+    progress = F.struct(F.col("ended_at").isNotNull(), F.col("last_page").isNotNull(), "ended_at")
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), progress).alias("state"))
+    return latest.select(*[c if c in keys else F.col(f"state.{c}").alias(c) for c in rows.columns])

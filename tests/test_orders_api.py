@@ -16,14 +16,20 @@ from tests.golden import order, page_body, runs_frame
 DAY = dt.date(2024, 1, 15)
 
 
+REPLIES = {"transport": "recorded_replies:RecordedReplies", "delay_s": 0, "backoff_s": 0}
+
+
+@pytest.fixture(scope="module", autouse=True)
+def replies(spark):
+    spark.sparkContext.addPyFile(os.path.join(os.path.dirname(__file__), "recorded_replies.py"))
+
+
 def _script(root: str, replies: dict[int, list[tuple[int, str]]]) -> str:
+    os.makedirs(root, exist_ok=True)
     for page, seq in replies.items():
-        folder = os.path.join(root, f"business_date={DAY}", f"page={page}")
-        os.makedirs(folder, exist_ok=True)
-        with open(os.path.join(folder, "part-0.txt"), "w", encoding="utf-8") as fh:
-            for i, (status, body) in enumerate(seq, start=1):
-                fh.write(json.dumps({"seq": i, "status": status, "body": body}) + "\n")
-    return f"file://{root}"
+        with open(os.path.join(root, f"{DAY}-{page}.json"), "w", encoding="utf-8") as file:
+            json.dump(seq, file)
+    return root
 
 
 def _ok(page: int) -> str:
@@ -33,7 +39,7 @@ def _ok(page: int) -> str:
 def _fetch(spark, out_dir, replies):
     url = _script(os.path.join(out_dir, "replies"), replies)
     landing = os.path.join(out_dir, "landed")
-    fetch_day(spark, url, DAY, landing, run_id=1, account_id=5, delay_s=0, backoff_s=0, parallelism=2)
+    fetch_day(spark, url, DAY, landing, run_id=1, account_id=5, **REPLIES, parallelism=2)
     rows = spark.read.parquet(landing).collect()
     return {r.page: (r.http_status, r.attempts) for r in rows}, spark.read.parquet(landing)
 
@@ -70,7 +76,7 @@ def test_page_one_always_rate_limited_fails_the_fetch(spark, out_dir):
 def test_restart_fetches_only_the_listed_pages(spark, out_dir):
     url = _script(os.path.join(out_dir, "replies"), {1: [(200, _ok(1))], 2: [(200, _ok(2))], 3: [(200, _ok(3))]})
     landing = os.path.join(out_dir, "landed")
-    fetch_day(spark, url, DAY, landing, run_id=2, account_id=5, delay_s=0, backoff_s=0, only_pages=[3])
+    fetch_day(spark, url, DAY, landing, run_id=2, account_id=5, **REPLIES, only_pages=[3])
     assert [(r.page, r.http_status) for r in spark.read.parquet(landing).collect()] == [(3, 200)]
 
 
@@ -82,7 +88,7 @@ def test_many_account_days_in_one_read(spark, out_dir):
     landing = os.path.join(out_dir, "landed")
     fetch_days(spark, [{"base_url": a, "business_date": str(DAY), "run_id": 1, "account_id": 5},
                        {"base_url": b, "business_date": str(DAY), "run_id": 2, "account_id": 6}],
-               landing, delay_s=0, backoff_s=0)
+               landing, **REPLIES)
     got = sorted((r.run_id, r.account_id, r.page, r.http_status, r.attempts)
                  for r in spark.read.parquet(landing).collect())
     assert got == [(1, 5, 1, 200, 1), (1, 5, 2, 200, 2), (1, 5, 3, 200, 1), (2, 6, 1, 504, 1)]
@@ -95,12 +101,12 @@ def test_a_resumed_day_gives_the_full_report(spark, out_dir):
     tables, reports = os.path.join(out_dir, "tables"), os.path.join(out_dir, "reports")
     landing, runs = os.path.join(tables, "order_pages.parquet"), os.path.join(tables, "fetch_runs.parquet")
     broken = _script(os.path.join(out_dir, "a"), {1: [(200, _ok(1))], 2: [(504, "<html>")], 3: [(200, _ok(3))]})
-    fetch_day(spark, broken, DAY, landing, run_id=1, account_id=5, delay_s=0, backoff_s=0, runs_dir=runs)
+    fetch_day(spark, broken, DAY, landing, run_id=1, account_id=5, **REPLIES, runs_dir=runs)
     with pytest.raises(IncompleteFetchError):
         run_daily_report(spark, tables, reports, DAY + dt.timedelta(days=1))
     mended = _script(os.path.join(out_dir, "b"), {2: [(200, _ok(2))]})
     assert resume_fetches(spark, tables, lambda account: mended, landing, next_run_id=2, runs_dir=runs,
-                          delay_s=0, backoff_s=0) == 3
+                          **REPLIES) == 3
     report = run_daily_report(spark, tables, reports, DAY + dt.timedelta(days=1))
     assert [int(r.order_ref) for r in report.valid_orders.orderBy("position").collect()] == [1, 2, 3]
 
@@ -128,9 +134,42 @@ def test_resume_fetches_only_missing_pages_and_queue(spark, out_dir):
         os.path.join(tables, "order_pages.parquet"))
     url = _script(os.path.join(out_dir, "replies"), {1: [(200, _ok(1))], 2: [(200, _ok(2))]})
     landing = os.path.join(out_dir, "landed")
-    nxt = resume_fetches(spark, tables, lambda account: url, landing, next_run_id=10, delay_s=0, backoff_s=0)
+    nxt = resume_fetches(spark, tables, lambda account: url, landing, next_run_id=10, **REPLIES)
     assert nxt == 11
     got = [(r.run_id, r.account_id, r.page, r.http_status) for r in spark.read.parquet(landing).collect()]
     assert sorted(got) == [(10, 5, 1, 200), (10, 5, 2, 200)]  # page 1 is kept, page 2 fetched
     queue = queue_unfetched_days(spark, tables, os.path.join(out_dir, "queue"))
     assert queue.count() == 0
+
+
+def _orders(report):
+    return [int(r.order_ref) for r in report.valid_orders.orderBy("position").collect()]
+
+
+def test_a_fetch_that_dies_after_page_two_leaves_a_run_to_resume(spark, out_dir):
+    from kitchenlens.plans.daily import run_daily_report
+    from kitchenlens.plans.fetching import resume_fetches
+    from kitchenlens.sources.tables import read_table
+
+    tables = os.path.join(out_dir, "tables")
+    landing, runs = os.path.join(tables, "order_pages.parquet"), os.path.join(tables, "fetch_runs.parquet")
+    broken = _script(os.path.join(out_dir, "a"), {1: [(200, _ok(1))], 2: [(200, _ok(2))], 3: [(0, "")]})
+    with pytest.raises(Exception, match="connection lost"):
+        fetch_day(spark, broken, DAY, landing, run_id=1, account_id=5, runs_dir=runs, portion=1, **REPLIES)
+    assert [(r.run_id, r.last_page, r.ended_at) for r in read_table(spark, tables, "fetch_runs").collect()] == [(1, 3, None)]
+    mended = _script(os.path.join(out_dir, "b"), {3: [(200, _ok(3))]})
+    assert resume_fetches(spark, tables, lambda account: mended, landing, 2, runs_dir=runs, **REPLIES) == 3
+    assert _orders(run_daily_report(spark, tables, os.path.join(out_dir, "reports"), DAY + dt.timedelta(days=1))) == [1, 2, 3]
+
+
+def test_fetch_and_report_in_one_job(spark, out_dir):
+    from kitchenlens.plans.daily import IncompleteFetchError
+    from kitchenlens.plans.fetching import fetch_day_report
+
+    tables, reports = os.path.join(out_dir, "tables"), os.path.join(out_dir, "reports")
+    url = _script(os.path.join(out_dir, "a"), {1: [(200, _ok(1))], 2: [(504, "<html>")], 3: [(200, _ok(3))]})
+    with pytest.raises(IncompleteFetchError):
+        fetch_day_report(spark, tables, reports, url, DAY, 5, resumes=1, **REPLIES)
+    _script(url, {2: [(200, _ok(2))]})
+    assert _orders(fetch_day_report(spark, tables, reports, url, DAY, 5, **REPLIES)) == [1, 2, 3]
+    assert spark.read.parquet(os.path.join(tables, "fetch_runs.parquet")).agg({"run_id": "max"}).first()[0] == 3
