@@ -9,6 +9,8 @@ folder, so a restart neither loses nor repeats output rows.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from kitchenlens.sources.tables import SCHEMAS, table_path
 
 BATCH_COL = "batch_id"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 def _fs_status(spark: SparkSession, path: str):
@@ -64,6 +68,19 @@ def checkpoint_path(out_dir: str) -> str:
     return os.path.join(out_dir, "_checkpoint")
 
 
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, unless the session names another store."""
+    if spark.conf.get(STATE_STORE, None) not in (None, DEFAULT_STORE):
+        yield
+        return
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process everything landed so far."""
     query.awaitTermination()

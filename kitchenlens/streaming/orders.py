@@ -3,8 +3,8 @@
 * ``stream_late_order_alerts``: one alert per late version, de-duplicated in
   streaming state keyed by (reference, updated_at).
 * ``stream_order_dedupe`` and ``stream_delayed_order_alerts``: pass each reference
-  on once. Each micro-batch keeps the earliest qualifying version per reference
-  if no earlier batch had one as early; of what is stored the earliest counts.
+  on once, as its earliest (qualifying) version, which streaming state remembers. If an older
+  version lands later it is passed on as well; of what is stored the earliest counts.
 * ``stream_rate_limit_monitor``: requests and 429s per one-minute window.
 """
 
@@ -22,9 +22,8 @@ from kitchenlens.operators.versions import POS_COLUMNS, REPORTABLE_STATUS, hours
 from kitchenlens.session import new_output_dir
 from kitchenlens.sources.tables import read_table
 from kitchenlens.streaming.common import (
-    BATCH_COL,
     checkpoint_path,
-    read_store,
+    rocksdb_state,
     run_until_caught_up,
     stream_table,
     write_batch,
@@ -58,36 +57,37 @@ def stream_late_order_alerts(spark: SparkSession, data_dir: str, out_dir: str |
     )
 
 
-def _emit_once(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, version: str = "updated_at") -> None:
-    """Write the rows of references that no earlier batch emitted in as early a version.
+def _earliest(rows: DataFrame, columns: list[str], version: str = "updated_at") -> DataFrame:
+    """Per reference, the row with the least ``version`` (equal versions mean equal rows)."""
+    rest = [c for c in columns if c not in ("reference", version)]
+    first = rows.groupBy("reference").agg(F.min(F.struct(version, *rest)).alias("_v"))
+    return first.select("reference", *[F.col(f"_v.{c}").alias(c) for c in columns if c != "reference"])
+
 
-    A replayed batch rewrites its own rows.
+def _start_earliest(rows: DataFrame, columns: list[str], path: str, out_dir: str):
+    """Start a stream that writes the earliest version of each reference to ``path``, as soon as it is known.
+
+    The state is a streaming aggregation with the earliest version of every reference, so a batch reads
+    nothing of what was written before. A batch passes on only the references whose earliest version it brought: the
+    first one seen, or one that lands late and is older. State is kept in RocksDB, outside the heap.
     """
-    emitted = read_store(spark, path)
-    if emitted is not None:
-        earlier = emitted.where(F.col(BATCH_COL) != batch_id).groupBy("reference").agg(F.min(version).alias("_known"))
-        rows = rows.join(earlier, "reference", "left").where(
-            F.col("_known").isNull() | (F.col(version) < F.col("_known"))).drop("_known")
-    write_batch(rows, path, batch_id)
+    rest = [c for c in columns if c not in ("reference", "updated_at")]
+    seen = rows.withColumn("seen_at", F.current_timestamp())  # the same within a batch, also when it runs again
+    earliest = seen.groupBy("reference").agg(
+        F.min(F.struct("updated_at", "seen_at", *rest)).alias("v"), F.max("seen_at").alias("last_seen_at"))
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        brought = batch.where(F.col("v.seen_at") == F.col("last_seen_at"))
+        write_batch(brought.select("reference", *[F.col(f"v.{c}").alias(c) for c in columns if c != "reference"]), path, batch_id)
 
-def _earliest(rows: DataFrame, cols: list[str], version: str = "updated_at") -> DataFrame:
-    """Per reference, the row with the least ``version`` (equal versions mean equal rows)."""
-    rest = [c for c in cols if c not in ("reference", version)]
-    first = rows.groupBy("reference").agg(F.min(F.struct(version, *rest)).alias("_v"))
-    return first.select("reference", *[F.col(f"_v.{c}").alias(c) for c in cols if c != "reference"])
+    with rocksdb_state(rows.sparkSession):
+        return (earliest.writeStream.outputMode("update").foreachBatch(process)
+                .option("checkpointLocation", checkpoint_path(out_dir)).trigger(availableNow=True).start())
 
 
 def start_order_dedupe(spark: SparkSession, data_dir: str, out_dir: str):
     """Start the stream that passes each reference on once, as its earliest version."""
-    path = os.path.join(out_dir, "first_versions")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        _emit_once(spark, _earliest(batch, POS_COLUMNS), path, batch_id)
-
-    return (stream_table(spark, data_dir, "pos_orders").writeStream.foreachBatch(process)
-            .option("checkpointLocation", checkpoint_path(out_dir))
-            .trigger(availableNow=True).start())
+    return _start_earliest(stream_table(spark, data_dir, "pos_orders"), POS_COLUMNS, os.path.join(out_dir, "first_versions"), out_dir)
 
 
 def stream_order_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,35 +97,24 @@ def stream_order_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None
     return _earliest(spark.read.parquet(os.path.join(out_dir, "first_versions")), POS_COLUMNS)
 
 
+ALERT_COLUMNS = ["reference", "branch_id", "business_date", "period_minutes", "updated_at"]
+
+
 def start_delayed_order_alerts(spark: SparkSession, data_dir: str, out_dir: str,
                                threshold: float = DEFAULT_THRESHOLD, zone: str = DEFAULT_ZONE):
     """Start the stream that alerts once per order whose status-4 version runs over the threshold."""
-    path = os.path.join(out_dir, "alerts")
-    branches = read_table(spark, data_dir, "branches")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        versions = batch.where(F.col("status") == REPORTABLE_STATUS)
-        judged = order_outcomes(versions, branch_lookup(branches), zone)
-        qualifying = judged.where(
-            F.col("reject_reason").isNull() & (F.col("period_minutes") > threshold)
-        ).select(F.col("order_ref").alias("reference"), "branch_id", "business_date",
-                 "period_minutes", "updated_at")
-        first = _earliest(qualifying, ["reference", "branch_id", "business_date", "period_minutes",
-                                       "updated_at"])
-        _emit_once(spark, first.withColumnRenamed("updated_at", "alerted_version_at"), path, batch_id,
-                   "alerted_version_at")
-
-    return (stream_table(spark, data_dir, "pos_orders").writeStream.foreachBatch(process)
-            .option("checkpointLocation", checkpoint_path(out_dir))
-            .trigger(availableNow=True).start())
+    versions = stream_table(spark, data_dir, "pos_orders").where(F.col("status") == REPORTABLE_STATUS)
+    judged = order_outcomes(versions, branch_lookup(read_table(spark, data_dir, "branches")), zone)
+    late = judged.where(F.col("reject_reason").isNull() & (F.col("period_minutes") > threshold))
+    return _start_earliest(late.withColumnRenamed("order_ref", "reference"), ALERT_COLUMNS, os.path.join(out_dir, "alerts"), out_dir)
 
 
 def stream_delayed_order_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the delayed-order alert stream and return one alert per order."""
     out_dir = out_dir or new_output_dir(spark, "stream-delayed")
     run_until_caught_up(start_delayed_order_alerts(spark, data_dir, out_dir))
-    columns = ["reference", "branch_id", "business_date", "period_minutes", "alerted_version_at"]
-    return _earliest(spark.read.parquet(os.path.join(out_dir, "alerts")), columns, "alerted_version_at")
+    alerts = _earliest(spark.read.parquet(os.path.join(out_dir, "alerts")), ALERT_COLUMNS)
+    return alerts.withColumnRenamed("updated_at", "alerted_version_at")
 
 
 def start_rate_limit_monitor(spark: SparkSession, data_dir: str, out_dir: str):

@@ -74,6 +74,24 @@ def test_order_streams_equal_batch(spark, small_dir):
     _same(so.stream_delayed_order_alerts(spark, small_dir), alerts)
 
 
+def test_a_reference_is_passed_on_again_only_for_an_older_version(spark, small_dir, out_dir):
+    """Made-up later files: repeats and newer versions of every order, then an older one of a single order."""
+    orders = read_table(spark, small_dir, "pos_orders")
+    landed = f"{out_dir}/in/pos_orders.parquet"
+
+    def passed_on():
+        so.stream_order_dedupe(spark, f"{out_dir}/in", f"{out_dir}/out")
+        return spark.read.parquet(f"{out_dir}/out/first_versions").count()
+
+    orders.write.parquet(landed)
+    references = orders.select("reference").distinct().count()
+    assert passed_on() == references
+    orders.unionByName(orders.withColumn("updated_at", F.expr("updated_at + INTERVAL 9 DAYS"))).write.mode("append").parquet(landed)
+    assert passed_on() == references
+    orders.limit(1).withColumn("updated_at", F.expr("updated_at - INTERVAL 999 DAYS")).write.mode("append").parquet(landed)
+    assert passed_on() == references + 1
+
+
 def test_rate_limit_monitor_counts_every_minute(spark, small_dir):
     a = read_table(spark, small_dir, "fetch_attempts")
     want = a.groupBy(F.window("requested_at", "1 minute").start.alias("window_start")).agg(
