@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitchenlens.llm.columns import free_name
 from kitchenlens.operators.components import connected_components
 from kitchenlens.session import broadcast_if_small, cut_lineage, new_output_dir, ship_package
 
@@ -34,6 +35,8 @@ ID_SHIFT = 24  # counts go by the upper 40 bits of a shingle
 CHUNK = 4_000_000
 MAX_FREQUENT = 500_000  # shingles whose exact count orders the prefixes; the others count as rare
 PARITY = ("p0", "p1", "p2", "p3")  # 256 bits: whether an odd number of a set's shingles falls on each
+WIDE = 16  # the same in more detail, as 16 numbers of 64 bits
+TOGETHER = 64  # pairs of one text that are compared in one place
 OF_SET = (*PARITY, "rare")  # rare: how many shingles are found nowhere else, and how many aren't frequent
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -138,7 +141,7 @@ def similar_documents(docs: DataFrame, *, width: int = 4, percent: int = 85, lea
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 x = shingles(text.as_py(), width, words)
-                n, row = len(x), [doc_id, len(x), *[None] * 9]
+                n, row = len(x), [doc_id, len(x), *[None] * 10]
                 rows.append(row)
                 at = x >> np.uint64(64 - MAP_BITS)
                 again = bitmap[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype("u1") & 1
@@ -150,22 +153,23 @@ def similar_documents(docs: DataFrame, *, width: int = 4, percent: int = 85, lea
                 count = np.where(often[place] == ids, counts[place], 0) if len(often) else np.zeros(n, "i8")
                 first = np.lexsort((x, count, again))[:n - own(n) + 1]
                 row[3] = group = xxhash.xxh3_64_intdigest(x[first].tobytes(), seed=n) - (1 << 63)
-                odd = np.bincount((x & np.uint64(255)).astype("i8"), minlength=256) & 1
-                row[6:] = [*np.packbits(odd.astype(bool)).view("i8").tolist(), int((again == 0).sum() + (count == 0).sum())]
+                odd = np.bincount((x & np.uint64(64 * WIDE - 1)).astype("i8"), minlength=64 * WIDE) & 1
+                few = np.bitwise_xor.reduce(odd.reshape(-1, 256))
+                row[6:11] = [*np.packbits(few.astype(bool)).view("i8").tolist(), int((again == 0).sum() + (count == 0).sum())]
                 if group not in groups:
                     groups.add(group)
                     row[4] = x[first[again[first] == 1]].view("i8")
                 if set_id not in seen:
                     seen.add(set_id)
-                    row[5] = text.as_py()
+                    row[5], row[11] = text.as_py(), np.packbits(odd.astype(bool)).view("i8")
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.string(),
-                     *[pa.int64()] * 5)
+                     *[pa.int64()] * 5, pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds, strict=True)],
-                                             ["doc_id", "n", "set_id", "group", "prefix", "text", *OF_SET])
+                                             ["doc_id", "n", "set_id", "group", "prefix", "text", *OF_SET, "wide"])
 
     path = new_output_dir(spark, "similar-documents")
     (sets_of(docs).mapInArrow(prepare, "doc_id bigint, n bigint, set_id bigint, group bigint, prefix array<bigint>, "
-                                       "text string, " + ", ".join(f"{p} bigint" for p in OF_SET))
+                                       "text string, " + ", ".join(f"{p} bigint" for p in OF_SET) + ", wide array<bigint>")
      .write.parquet(f"{path}/documents"))
     table = spark.read.parquet(f"{path}/documents")
     members = table.where("set_id is not null").select("group", "set_id", "n", *OF_SET).distinct()
@@ -202,10 +206,13 @@ def similar_documents(docs: DataFrame, *, width: int = 4, percent: int = 85, lea
     main = (placed.groupBy("list", "component").count().groupBy("list")
             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
             .where("parts > 1").drop("parts"))
-    open_lists = placed.join(main, "list")
+    # Most of the pairs left are a little too different, which the wide bitmaps show.
+    wide = table.where("text is not null").groupBy("set_id").agg(F.first("wide").alias("wide"))
+    open_lists = placed.join(main, "list").drop(*OF_SET).join(wide, "set_id")
     other = open_lists.where("component != main").select("list", F.col("set_id").alias("a"), F.col("n").alias("m"),
-                                                         F.col("component").alias("from"),
-                                                         *[F.col(p).alias(q) for p, q in zip(PARITY, others)])
+                                                         F.col("component").alias("from"), F.col("wide").alias("other"))
+    apart = sum((F.bit_count(F.col("wide")[i].bitwiseXOR(F.col("other")[i])) for i in range(WIDE)), F.lit(0))
+    fits = (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent) & (F.col("n") + F.col("m") - apart >= 2 * need)
     in_order = F.col("a") < F.col("set_id")
     start = lambda c: F.col(c) - F.ceil(F.col(c) * percent / 100) + 1  # noqa: E731  length of a prefix
     left = (open_lists.join(other, "list").where((F.col("component") != F.col("from")) & fits
@@ -246,7 +253,12 @@ def compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
                 similar[i] = 100 * common >= percent * (len(last[1]) + len(y) - common)
             yield batch.select(["a", "b"]).filter(pa.array(similar))
 
-    return (pairs.join(texts.toDF("b", "two"), "b").join(texts.toDF("a", "one"), "a").select("a", "b", "one", "two")
+    # A text with many pairs is copied, so that they spread over tasks.
+    shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / TOGETHER).alias("shares"))
+    first = (texts.toDF("a", "one").join(shares, "a")
+             .select("a", "one", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shares") - 1)).alias("share")))
+    placed = pairs.join(shares, "a").select("a", "b", F.pmod(F.xxhash64("b"), "shares").alias("share"))
+    return (placed.join(texts.toDF("b", "two"), "b").join(first, ["a", "share"]).select("a", "b", "one", "two")
             .mapInArrow(compare, "a bigint, b bigint"))
 
 
@@ -257,12 +269,12 @@ def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     the largest. Options are those of ``similar_documents``.
     """
     # Written, since the keys of rows read anew could differ.
-    path = new_output_dir(docs.sparkSession, "keyed-documents")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    path, row = new_output_dir(docs.sparkSession, "keyed-documents"), free_name(docs, "row_key")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     keyed = docs.sparkSession.read.parquet(path)
-    groups = cut_lineage(similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"), **options)
-                         .select(F.col("doc_id").alias("_row"), "component_id"))
-    stays = (groups.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id")
-             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("least")).select("least._row"))
-    goes = cut_lineage(groups.select("_row").join(stays, "_row", "left_anti"))
-    return keyed.join(broadcast_if_small(goes, 1_000_000), "_row", "left_anti").select(docs.columns)
+    groups = cut_lineage(similar_documents(keyed.select(F.col(row).alias("doc_id"), "text"), **options)
+                         .select(F.col("doc_id").alias(row), "component_id"))
+    stays = (groups.join(keyed.select(row, "doc_id"), row).groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("least")).select(f"least.{row}"))
+    goes = cut_lineage(groups.select(row).join(stays, row, "left_anti"))
+    return keyed.join(broadcast_if_small(goes, 1_000_000), row, "left_anti").select(docs.columns)
