@@ -30,7 +30,8 @@ HELD_WORDS = 1_000_000  # distinct words that a task counts before it hands them
 SAMPLE = 50_000  # words that the regions are laid out by
 REGION = 20_000  # words that live in a region
 BOX = 48  # words in a box that isn't divided further
-PAIRS = 4_000_000  # compared at once
+PAIRS = 1_000_000  # compared at once
+COUNTED = 10_000  # words whose letters are counted at once
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -66,10 +67,14 @@ def places(words: list[bytes]) -> np.ndarray:
     sizes = np.fromiter(map(len, words), "i8", len(words))
     letters = COLUMN[np.frombuffer(b"".join(words), "u1")]
     width = len(LETTERS) + 1
-    points = np.bincount(np.repeat(np.arange(len(words)), sizes) * width + letters, minlength=len(words) * width)
-    points = points.reshape(-1, width)
-    points[:, 0] = sizes
-    return np.minimum(points, 30_000).astype("i2")
+    points = np.empty((len(words), width), "i2")
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    for i in range(0, len(words), COUNTED):
+        own = sizes[i:i + COUNTED]
+        at = np.repeat(np.arange(len(own)), own) * width + letters[ends[i]:ends[i + len(own)]]
+        points[i:i + COUNTED] = np.minimum(np.bincount(at, minlength=len(own) * width), 30_000).reshape(-1, width)
+    points[:, 0] = np.minimum(sizes, 30_000)
+    return points
 
 
 def halved(points: np.ndarray) -> tuple[int, int] | None:
@@ -137,16 +142,23 @@ def near_pairs(homes: np.ndarray, visitors: np.ndarray, points: np.ndarray, mark
     visitors at once; only those within range of a box go on to its parts.
     """
 
+    def within(low: np.ndarray, high: np.ndarray, guests: np.ndarray) -> np.ndarray:
+        near = []
+        for part in (guests[i:i + COUNTED] for i in range(0, len(guests), COUNTED)):
+            there = points[visitors[part]]
+            steps = np.maximum(low - there, 0).sum(1) + np.maximum(there - high, 0).sum(1)
+            near.append(part[steps <= RANGE])
+        return np.concatenate(near) if near else guests
+
     def search(own: np.ndarray, guests: np.ndarray):
         here = points[homes[own]]
-        there = points[visitors[guests]]
-        steps = np.maximum(here.min(0) - there, 0).sum(1) + np.maximum(there - here.max(0), 0).sum(1)
-        guests = guests[steps <= RANGE]
+        guests = within(here.min(0), here.max(0), guests)
         if not len(guests):
             return
         cut = halved(here) if len(own) > BOX else None
         if cut:
             low = here[:, cut[0]] <= cut[1]
+            del here
             yield from search(own[low], guests)
             yield from search(own[~low], guests)
             return
@@ -174,10 +186,9 @@ def near_in_region(rows: pa.Table) -> pa.Table:
     lives = rows.column("lives").to_numpy(zero_copy_only=False)
     points = places(words)
     sizes = np.fromiter(map(len, words), "i8", len(words))
-    bits = (points[:, 1:] & 1).astype("u8")
     marks = np.zeros(len(words), "u8")  # whether the word has an odd number of each letter
-    for column in range(bits.shape[1]):
-        marks ^= bits[:, column] << np.uint64(column % 64)
+    for column in range(1, points.shape[1]):
+        marks ^= (points[:, column] & 1).astype("u8") << np.uint64(column % 64)
     text = {size: np.frombuffer(b"".join(words[i] for i in np.flatnonzero(sizes == size)), "u1").reshape(-1, size)
             for size in np.unique(sizes)}
     found = [(np.zeros(0, "i8"), np.zeros(0, "i8"))]
