@@ -77,7 +77,7 @@ def limits(passed: DataFrame, least_docs: int) -> DataFrame:
     """
     measures = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), bucket(F.col(c) / F.col("n_words")).alias("step"))
                                    for c in MEASURES])).alias("m")
-    sketches = passed.select("lang", "source", measures).groupBy("lang", "source", "m").agg(F.count("*").alias("docs"))
+    sketches = cut_lineage(passed.select("lang", "source", measures).groupBy("lang", "source", "m").agg(F.count("*").alias("docs")))
     merged = (sketches.withColumn("level", F.explode(F.array(*map(F.lit, range(len(LEVELS))))))
               .groupBy(group_key(F.col("level")).alias("sketch"), "m.measure", "m.step").agg(F.sum("docs").alias("docs")))
     whole = Window.partitionBy("sketch", "measure")
