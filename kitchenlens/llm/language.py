@@ -7,19 +7,18 @@ in numpy by backpropagation through time on windows of a bounded sample of texts
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitchenlens.session import ship_package
 
-LETTER = re.compile(r"[^\W\d_]")
-SQL_LETTER = r"[\p{L}\p{Nl}\p{No}]"  # the same for Spark's own functions
+LETTER = r"\p{L}"  # for Spark's functions as well
 UNDETERMINED = "und"
 WINDOW = 64  # bytes that the network reads at a time
 PADDING = 256  # stands after the last byte of a text
@@ -153,7 +152,7 @@ def train(docs: DataFrame, *, rows_per_language: int = 1000, windows_per_text: i
                 if tuple(which) in seen:
                     continue
                 seen.add(tuple(which))
-                if LETTER.search(text.as_py()):
+                if regex.search(LETTER, text.as_py()):
                     rows = cut_windows(text.as_py().encode())
                     chosen = np.unique(np.linspace(0, len(rows) - 1, windows_per_text).astype(int))
                     out.append((*which, rows[chosen].astype("<i2").tobytes()))
@@ -200,7 +199,7 @@ def identify_language(docs: DataFrame, net: Network | None) -> DataFrame:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
                 texts = [x.as_py() for x in batch.column("text")]
-                known = [i for i, x in enumerate(texts) if net and x and LETTER.search(x)]
+                known = [i for i, x in enumerate(texts) if net and x and regex.search(LETTER, x)]
                 names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
                 if known:
                     shares = pooled(net, [texts[i].encode() for i in known])

@@ -21,11 +21,13 @@ import xxhash
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from kitchenlens.llm.columns import free_name
 from kitchenlens.session import cut_lineage, ship_package
 
 BLANKS = b" \t\n\r\x0b\x0c"
 SHARD_KEYS = 250_000
 NO_DOCUMENT = np.iinfo("i8").min  # stands for a null id, which counts as the smallest
+LEVELS = 64
 SPACING = 2  # bits a key at each level of the perfect hash
 
 
@@ -42,7 +44,7 @@ class PerfectHash:
 
     At each level the keys that meet no other take the bit they hash to; the rest go on to the
     next level. A key's number is how many bits are set before its own. Other keys than those
-    given get any number or -1.
+    given get any number or -1, as do keys that are still left after LEVELS, which only equal ones are.
     """
 
     def __init__(self, words: np.ndarray, sizes: list[int]):
@@ -51,9 +53,9 @@ class PerfectHash:
 
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:
-        """The perfect hash of ``keys``, which must be distinct."""
+        """The perfect hash of ``keys``."""
         levels, sizes = [], []
-        while len(keys):
+        while len(keys) and len(sizes) < LEVELS:
             size = -(-SPACING * len(keys) // 64) * 64
             at = (mixed(keys, len(sizes)) % np.uint64(size)).astype("i8")
             alone = np.bincount(at, minlength=size) == 1
@@ -82,11 +84,15 @@ class Shard:
     def __init__(self, row):
         self.hash = PerfectHash(np.frombuffer(row.words, "<u8"), list(row.sizes))
         self.prints, self.keepers = np.frombuffer(row.prints, "<u8"), np.frombuffer(row.keepers, "<i8")
+        self.unnumbered = range(self.hash.before[-1], len(self.prints))
 
     def repeated(self, first: np.ndarray, second: np.ndarray, doc: np.ndarray) -> np.ndarray:
         """Whether each line (two halves of its hash) in document ``doc`` is to go."""
         n = self.hash.numbers(first)
-        return (n >= 0) & (self.prints[n] == second) & (self.keepers[n] != doc)
+        gone = (n >= 0) & (self.prints[n] == second) & (self.keepers[n] != doc)
+        for i in self.unnumbered:  # lines that share the first half of their hash, at the end of the arrays
+            gone |= (self.prints[i] == second) & (self.keepers[i] != doc)
+        return gone
 
 
 SHARD = "shard bigint, words binary, sizes array<bigint>, prints binary, counts binary, keepers binary"
@@ -96,7 +102,8 @@ def build_shard(key: tuple, lines: pd.DataFrame) -> pd.DataFrame:
     """The arrays of one shard; a shard has about SHARD_KEYS lines, each once."""
     first = lines["first"].to_numpy("i8").view("u8")
     index = PerfectHash.build(first)
-    order = np.argsort(index.numbers(first))
+    numbers = index.numbers(first)
+    order = np.argsort(np.where(numbers < 0, len(first), numbers))
     column = lambda name, kind: lines[name].to_numpy("i8")[order].astype(kind).tobytes()
     return pd.DataFrame({"shard": [key[0]], "words": [index.words.tobytes()], "sizes": [index.sizes],
                          "prints": [column("second", "<i8")], "counts": [column("documents", "<u4")],
@@ -134,6 +141,7 @@ def drop_repeated_lines(docs: DataFrame, *, least_chars: int = 40, least_docs: i
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.drop("n_lines", "n_dropped")
+    doc = free_name(docs, "known_doc")
     known = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_DOCUMENT))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,21 +171,21 @@ def drop_repeated_lines(docs: DataFrame, *, least_chars: int = 40, least_docs: i
         for batch in batches:
             split = [line_hashes(x.as_py(), least_chars) for x in batch.column("text")]
             first, second = halves([h for _, hashes in split for h in hashes if h])
-            ids = np.repeat(batch.column("_doc").to_numpy(), [sum(h is not None for h in x) for _, x in split])
+            ids = np.repeat(batch.column(doc).to_numpy(), [sum(h is not None for h in x) for _, x in split])
             gone, shard = np.zeros(len(first), bool), first.view("i8") % shards
             for s in np.unique(shard):
                 if s in ready:
                     at = np.flatnonzero(shard == s)
                     gone[at] = ready[s].repeated(first[at], second[at], ids[at])
             marks = iter(gone.tolist())
-            yield _with_kept(batch, [(ls, [h is not None and next(marks) for h in hs]) for ls, hs in split])
+            yield _with_kept(batch, [(ls, [h is not None and next(marks) for h in hs]) for ls, hs in split], schema.names)
 
-    return docs.withColumns({"text": F.col("text").cast("string"), "_doc": known}).mapInArrow(drop, schema)
+    return docs.withColumns({"text": F.col("text").cast("string"), doc: known}).mapInArrow(drop, schema)
 
 
-def _with_kept(batch: pa.RecordBatch, split: list[tuple[list[bytes], list[bool]]]) -> pa.RecordBatch:
-    """``batch`` with the lines that stay, without its helper column."""
-    columns = {n: c for n, c in zip(batch.schema.names, batch.columns, strict=True) if not n.startswith("_")}
+def _with_kept(batch: pa.RecordBatch, split: list[tuple[list[bytes], list[bool]]], names: list[str]) -> pa.RecordBatch:
+    """Those columns of ``batch`` that are in ``names``, with the lines that stay."""
+    columns = {n: c for n, c in zip(batch.schema.names, batch.columns, strict=True) if n in names}
     columns["text"] = pa.array([b"\n".join(x for x, gone in zip(ls, marks, strict=True) if not gone).decode()
                                 for ls, marks in split], pa.string())
     columns["n_lines"] = pa.array([len(ls) for ls, _ in split], pa.int64())
@@ -190,7 +198,7 @@ def _drop_routed(docs: DataFrame, lines: DataFrame, arrays: DataFrame, shards: i
 
     Each shard is laid out in several copies, so the documents that share one line spread over tasks.
     """
-    copies = 64
+    copies, doc_key, marked = 64, free_name(docs, "known_doc"), free_name(docs, "marked_lines")
     schema = docs.withColumns({"n_lines": F.lit(0).cast("bigint"), "n_dropped": F.lit(0).cast("bigint")}).schema
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,16 +214,16 @@ def _drop_routed(docs: DataFrame, lines: DataFrame, arrays: DataFrame, shards: i
                 if ready and len(first):
                     gone = ready[1].repeated(first.view("u8"), second.view("u8"), doc) & (shard[start + 1:end] == ready[0])
                     yield pa.RecordBatch.from_arrays([pa.array(x[gone]) for x in (doc, first, second)],
-                                                     ["_doc", "first", "second"])
+                                                     [doc_key, "first", "second"])
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             split = []
-            for text, gone in zip(batch.column("text"), batch.column("_gone"), strict=True):
+            for text, gone in zip(batch.column("text"), batch.column(marked), strict=True):
                 ls, hashes = line_hashes(text.as_py(), least_chars)
                 marks = {struct.pack("<qq", *pair) for pair in gone.as_py() or ()}
                 split.append((ls, [h in marks for h in hashes]))
-            yield _with_kept(batch, split)
+            yield _with_kept(batch, split, schema.names)
 
     none = {c: F.lit(None) for c in ("words", "sizes", "prints", "keepers")}
     probes = lines.withColumns({"shard": F.pmod("first", F.lit(shards)), "copy": F.pmod(F.xxhash64("doc"), F.lit(copies)),
@@ -224,8 +232,8 @@ def _drop_routed(docs: DataFrame, lines: DataFrame, arrays: DataFrame, shards: i
                                                 **{c: F.lit(None) for c in ("first", "second", "doc")}})
     marks = (layout.unionByName(probes).repartition("shard", "copy")
              .sortWithinPartitions("shard", "copy", F.col("words").isNull())
-             .mapInArrow(probe, "_doc bigint, first bigint, second bigint")
-             .groupBy("_doc").agg(F.collect_set(F.array("first", "second")).alias("_gone")))
-    return (docs.withColumns({"text": F.col("text").cast("string"), "_doc": known})
-            .join(marks, "_doc", "left").select(*docs.columns, "_doc", "_gone")
+             .mapInArrow(probe, f"`{doc_key}` bigint, first bigint, second bigint")
+             .groupBy(doc_key).agg(F.collect_set(F.array("first", "second")).alias(marked)))
+    return (docs.withColumns({"text": F.col("text").cast("string"), doc_key: known})
+            .join(marks, doc_key, "left").select(*docs.columns, marked)
             .mapInArrow(drop, schema))

@@ -16,7 +16,7 @@ from __future__ import annotations
 import heapq
 import json
 from bisect import insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +102,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, window: int = 1024,
     vocabulary = open(tokenizer_file, encoding="utf-8").read()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(vocabulary)
+        encode = encoder(vocabulary)
         sequence = TaskContext.get().partitionId() << 33
         waiting: list[tuple[int, int, bytes, int]] = []
         held = 0
@@ -123,7 +123,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, window: int = 1024,
         for batch in batches:
             out: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4").tobytes()
+                ids = encode(text.as_py() or "").astype("<u4").tobytes()
                 ids += end_id.to_bytes(4, "little")
                 total = len(ids) // 4
                 full = total - total % window
@@ -152,6 +152,26 @@ def as_batches(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds, strict=True)], names)
 
 
+def encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
+    """Turns texts into the ids of a byte-level BPE file in JSON.
+
+    The fast tokenizer refuses texts with about a million blanks in a row, which the file's own library takes.
+    """
+    from tokenizers import Tokenizer
+
+    fast, whole = byte_level_encoding(vocabulary), None
+
+    def encode(text: str) -> np.ndarray:
+        nonlocal whole
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            whole = whole or Tokenizer.from_str(vocabulary)
+            return np.array(whole.encode(text, add_special_tokens=False).ids, "u4")
+
+    return encode
+
+
 def byte_level_encoding(vocabulary: str):
     """The tokenizer of a byte-level BPE file in JSON, with its special tokens, for fast encoding.
 

@@ -28,7 +28,7 @@ from kitchenlens.session import ship_package
 
 WORD_END = "</w>"
 # The vocabulary's own white space, which leaves out the information separators U+001C to U+001F.
-SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 # Stretches of a word that are tokenised separately.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
