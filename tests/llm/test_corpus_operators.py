@@ -174,3 +174,64 @@ def test_archives_of_both_versions(spark, tmp_path):
         10: ("revisit", 20), 11: ("response", None), 20: ("response", None), 21: ("response", None)}
     assert bytes(got[11].payload) == b"own\r\n\r\n1" and got[10].payload_bytes == 4
     assert got[10].payload_digest == web_archives.digest(b"same") and hashlib.sha1(b"same").digest_size == 20
+
+
+def test_random_near_copies_equal_a_comparison_of_all(spark):
+    """Made-up texts with few to many changed words, around the limit of similarity."""
+    rng = np.random.default_rng(7)
+    texts = []
+    for group in range(12):
+        source = [f"g{group}w{i}" for i in range(rng.integers(20, 120))]
+        for _ in range(12):
+            own = list(source)
+            for at in rng.integers(0, len(own), rng.integers(0, 5)):
+                own[at] = f"new{rng.integers(1 << 30)}"
+            texts.append(" ".join(own))
+    sets = [set(zip(*(t.split()[i:] for i in range(4)))) for t in texts]
+    parent = list(range(len(texts)))
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+                a, b = sorted((root(i), root(j)))
+                parent[b] = a
+    got = ngram_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), root(i)) for i in range(len(texts))}
+
+
+def test_extra_columns_and_number_signs_stay(spark):
+    docs = spark.createDataFrame([(1, "½ ²", "en", "kept"), (2, "abc", "en", "kept")], "doc_id long, text string, lang string, _row string")
+    assert {r._row for r in line_dedup.drop_repeated_lines(docs).collect()} == {"kept"}
+    assert {r._row for r in ngram_join.keep_one_of_each(docs.withColumn("row_key", F.lit("x"))).collect()} == {"kept"}
+    found = language.identify_language(docs, language.train(docs)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "en"}
+
+
+def test_packing_takes_a_million_blanks(spark):
+    from tokenizers import Tokenizer
+
+    text = " " * 1_000_100 + "a"
+    rows = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), vocabulary("byte_bpe_50k.json")).collect()
+    ids = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert sum(r.length for r in rows) == len(ids) + 1
+
+
+def test_lines_whose_hashes_share_their_first_half():
+    import pandas as pd
+
+    lines = pd.DataFrame({"first": [5, 5, 9], "second": [1, 2, 3], "documents": [6, 7, 8], "keeper": [10, 20, 30]})
+    shard = line_dedup.Shard(line_dedup.build_shard((0,), lines).iloc[0])
+    gone = shard.repeated(np.array([5, 5, 9, 5], "u8"), np.array([1, 2, 3, 2], "u8"), np.array([1, 1, 1, 20]))
+    assert gone.tolist() == [True, True, True, False]
+
+
+def test_the_pipeline_keeps_the_predicted_language(spark):
+    rows = [(i, ("der und die nicht ist " if i % 2 else "the and of that is ") * 9, None if i > 39 else "de" if i % 2 else "en") for i in range(44)]
+    docs = spark.createDataFrame([*rows, (99, "12 34", "en")], "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.drop_unknown_language(spark, docs, "").collect()}
+    assert kept == {i: "de" if i % 2 else "en" for i in range(44)}
