@@ -123,6 +123,21 @@ def run_completeness(runs: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def superseded_runs(runs: DataFrame, pages: DataFrame) -> DataFrame:
+    """Runs that the used run of their account and date replaced: it is complete and started later.
+
+    Only the pages of used runs are read to tell whether they are complete.
+    """
+    used = latest_runs(runs, pages).select("run_id", "account_id", "business_date", "started_at")
+    of_used = [table.join(used.select("run_id"), "run_id", "left_semi") for table in (runs, pages)]
+    complete = run_completeness(*of_used).where("complete").select("run_id")
+    newer = used.join(complete, "run_id", "left_semi").withColumnsRenamed({"run_id": "used_run_id", "started_at": "used_at"})
+    earlier = (F.col("started_at") < F.col("used_at")) | (
+        (F.col("started_at") == F.col("used_at")) & (F.col("run_id") < F.col("used_run_id")))
+    return runs.join(newer, ["account_id", "business_date"]).where(earlier).select(
+        "run_id", "account_id", "business_date", "used_run_id")
+
+
 def complete_page_sets(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """One page set for each account and date, put together from all its runs.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenlens.functions.timeparse import DEFAULT_ZONE, kitchen_fields, utc_from_fields
-from kitchenlens.operators import analytics, outages, versions
+from kitchenlens.operators import analytics, delay_causes, outages, versions
 from kitchenlens.operators.extract import FACT_COLUMNS
 from kitchenlens.operators.summary import DEFAULT_THRESHOLD, V2_COLUMNS, summary_v2
 from kitchenlens.operators.typed_facts import (
@@ -253,6 +253,21 @@ def kitchen_concurrency_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.kitchen_concurrency_peak(facts(spark, data_dir))
 
 
+def delay_by_kitchen_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per branch, how the delayed share grows with the tickets already open in the kitchen."""
+    return delay_causes.delay_by_kitchen_load(facts(spark, data_dir))
+
+
+def peak_adjusted_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and branch, delayed orders against those the chain's rates predict for its hours."""
+    return delay_causes.peak_adjusted_delays(facts(spark, data_dir))
+
+
+def delay_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each branch added to each week's change in the chain's delayed share."""
+    return delay_causes.delay_change_drivers(facts(spark, data_dir))
+
+
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per branch, approximate median, 90th and 95th percentile of preparation minutes."""
     return analytics.duration_percentiles(facts(spark, data_dir))

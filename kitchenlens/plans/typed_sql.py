@@ -201,6 +201,57 @@ SELECT band, valid_orders, delayed_orders, {pct_2dp('delayed_orders', 'valid_ord
   FROM facts WHERE period_minutes IS NOT NULL GROUP BY 1)
 """
 
+DELAY_BY_KITCHEN_LOAD_SQL = TYPED_FACTS_CTE + f""",
+t AS (SELECT * FROM facts WHERE period_minutes >= 0 AND branch_id IS NOT NULL),
+loads AS (
+  SELECT a.order_ref, a.branch_id, a.period_minutes, count(b.order_ref) AS open_tickets
+  FROM t a LEFT JOIN t b ON a.branch_id = b.branch_id
+   AND b.kitchen_received < a.kitchen_received AND b.kitchen_done > a.kitchen_received
+  GROUP BY 1, 2, 3),
+g AS (
+  SELECT branch_id, CAST(open_tickets AS BIGINT) AS open_tickets, CAST(count(*) AS BIGINT) AS orders,
+    CAST(count(*) FILTER (WHERE period_minutes > 15) AS BIGINT) AS delayed_orders, CAST(sum({_H}) AS BIGINT) AS _h
+  FROM loads GROUP BY 1, 2)
+SELECT branch_id, open_tickets, orders, delayed_orders, {pct_2dp('delayed_orders', 'orders')} AS pct_delayed_orders,
+  {mean_2dp('_h', 'orders')} AS average_duration_orders
+FROM g
+"""
+
+PEAK_ADJUSTED_DELAYS_SQL = TYPED_FACTS_CTE + """,
+t AS (
+  SELECT CAST(date_trunc('month', business_date) AS DATE) AS month, branch_id,
+    dayofweek(kitchen_received) AS weekday, hour(kitchen_received) AS hour, CAST(period_minutes > 15 AS INTEGER) AS late
+  FROM facts WHERE period_minutes IS NOT NULL AND branch_id IS NOT NULL),
+chain AS (SELECT month, weekday, hour, avg(late) AS rate FROM t GROUP BY 1, 2, 3),
+g AS (
+  SELECT month, branch_id, CAST(count(*) AS BIGINT) AS valid_orders, CAST(sum(late) AS BIGINT) AS delayed_orders,
+    sum(rate) AS expected_delayed
+  FROM t JOIN chain USING (month, weekday, hour) GROUP BY 1, 2)
+SELECT *, CASE WHEN expected_delayed > 0 THEN delayed_orders / expected_delayed END AS delay_ratio FROM g
+"""
+
+DELAY_CHANGE_DRIVERS_SQL = TYPED_FACTS_CTE + """,
+w AS (
+  SELECT CAST(date_trunc('week', business_date) AS DATE) AS week, branch_id, count(*) AS n,
+    count(*) FILTER (WHERE period_minutes > 15) AS d
+  FROM facts WHERE period_minutes IS NOT NULL AND branch_id IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT week, sum(n) AS n, sum(d) AS d FROM w GROUP BY 1),
+weeks AS (
+  SELECT b.week AS week, a.week AS earlier, a.n AS n0, b.n AS n1, a.d / a.n AS r0, b.d / b.n AS r1
+  FROM c a JOIN c b ON b.week = a.week + INTERVAL 7 DAY),
+branch AS (
+  SELECT DISTINCT weeks.*, w.branch_id FROM weeks JOIN w ON w.week IN (weeks.week, weeks.earlier)),
+s AS (
+  SELECT b.week, b.branch_id, coalesce(p.n, 0) AS previous_orders, coalesce(q.n, 0) AS orders,
+    coalesce(p.n, 0) / b.n0 AS s0, coalesce(q.n, 0) / b.n1 AS s1,
+    coalesce(p.d / p.n, q.d / q.n) AS r0, coalesce(q.d / q.n, p.d / p.n) AS r1, b.r0 + b.r1 AS chain
+  FROM branch b LEFT JOIN w p ON p.week = b.earlier AND p.branch_id = b.branch_id
+  LEFT JOIN w q ON q.week = b.week AND q.branch_id = b.branch_id)
+SELECT week AS week_start, branch_id, CAST(previous_orders AS BIGINT) AS previous_orders, CAST(orders AS BIGINT) AS orders,
+  100 * (s0 + s1) / 2 * (r1 - r0) AS rate_effect, 100 * (s1 - s0) * (r0 + r1 - chain) / 2 AS mix_effect
+FROM s
+"""
+
 ORDERS_AFTER_REFERENCE_SQL = TYPED_FACTS_CTE + f"""
 SELECT {FACT_SELECT} FROM facts WHERE business_date = DATE '2025-10-15' AND order_ref > 0
 """
@@ -361,6 +412,9 @@ REFERENCE_SQL = {
     "weekly_branch_rollup": WEEKLY_BRANCH_ROLLUP_SQL,
     "monthly_chain_summary": MONTHLY_CHAIN_SUMMARY_SQL,
     "price_band_delay": PRICE_BAND_DELAY_SQL,
+    "delay_by_kitchen_load": DELAY_BY_KITCHEN_LOAD_SQL,
+    "peak_adjusted_delays": PEAK_ADJUSTED_DELAYS_SQL,
+    "delay_change_drivers": DELAY_CHANGE_DRIVERS_SQL,
     "orders_after_reference": ORDERS_AFTER_REFERENCE_SQL,
     "latest_order_versions": LATEST_ORDER_VERSIONS_SQL,
     "voided_after_report": VOIDED_AFTER_REPORT_SQL,
