@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 FOUND = "query_id bigint, vec_id bigint, score double"
 
+# The table is copied once for every block of queries, so blocks are as large as a task easily holds.
+SHARD_BYTES, BLOCK_BYTES = 4 << 20, 16 << 20
+
 
 def usable_vectors(table: DataFrame, *, with_zero: bool = True) -> DataFrame:
     """``vec_id`` and ``vector`` (doubles) of the rows of ``table`` that can be compared.
@@ -44,14 +47,17 @@ def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def search(vectors: DataFrame, queries: DataFrame, k: int, largest: bool,
            best: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]],
-           *, shard_rows: int = 8192, block_rows: int = 4096) -> DataFrame:
+           *, shard_bytes: int = SHARD_BYTES, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The ``k`` best rows of ``vectors`` for each of ``queries``: query_id, rank, vec_id, score.
 
     ``best`` gets the ids and vectors of a block of queries and of a shard, and returns the
     query ids, row ids and scores it found. Ties go to the smaller vec_id.
     """
-    shards = max(1, -(-vectors.count() // shard_rows))
-    blocks = max(1, -(-queries.count() // block_rows))
+    def parts(table: DataFrame, most: int) -> int:
+        size = table.agg(F.sum(8 * F.size("vector").cast("bigint"))).first()[0] or 0
+        return max(1, -(-size // most))
+
+    shards, blocks = parts(vectors, shard_bytes), parts(queries, block_bytes)
 
     def deal(table: DataFrame, own: str, own_count: int, other: str, other_count: int, query: bool) -> DataFrame:
         return table.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).alias(own),
