@@ -20,20 +20,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, machine).where("predicted = 0").select(docs.columns)
 
 
-LEAST_LANGUAGE_SCORE = 0.4  # the mean probability of the likeliest language that a text needs
-
-
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the documents in no known language; those that don't name theirs get the predicted one.
+    """Without the documents that have no language; those that don't name theirs get the predicted one.
 
-    Texts without letters go, and texts of which the network can't tell the language. If no document
-    names its language there is no network to ask, and the letters alone decide.
+    Texts without letters go. A low score alone is no reason to drop a text: clean texts that quote
+    another language, hold keys or numbers, or are very short have one too. If no document names its
+    language there is no network to ask, and the letters alone decide.
     """
     network = language.train(docs)
     if network is None:
         return docs.where(F.col("text").rlike(language.LETTER))
-    known = language.identify_language(docs, network).where(
-        (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    known = language.identify_language(docs, network).where(F.col("lang_pred") != language.UNDETERMINED)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

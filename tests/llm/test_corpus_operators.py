@@ -235,3 +235,11 @@ def test_the_pipeline_keeps_the_predicted_language(spark):
     docs = spark.createDataFrame([*rows, (99, "12 34", "en")], "doc_id long, text string, lang string")
     kept = {r.doc_id: r.lang for r in corpus_pipeline.drop_unknown_language(spark, docs, "").collect()}
     assert kept == {i: "de" if i % 2 else "en" for i in range(44)}
+
+
+def test_texts_that_mix_languages_stay(spark):
+    words = {"de": "der und die nicht", "en": "the and of that", "es": "el los por una", "fr": "le des dans pour", "it": "il gli che della"}
+    rows = [(i, " ".join([text] * 9), lang) for i, (lang, text) in enumerate([*words.items()] * 8)]
+    rows += [(100 + i, " ".join([*words.values()] * i), "en") for i in range(1, 5)]  # made up: all languages in turn
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert corpus_pipeline.drop_unknown_language(spark, docs, "").count() == len(rows)
