@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -22,6 +23,23 @@ def test_merge_equals_full_rebuild(spark, small_dir):
     assert full.exceptAll(merged).count() == 0
 
 
+def test_merge_reads_the_batch_once(spark, small_dir, out_dir):
+    from kitchenlens.sources.tables import read_table
+    orders, branches = read_table(spark, small_dir, "pos_orders"), read_table(spark, small_dir, "branches")
+    store, batch = os.path.join(out_dir, "facts"), orders.where("business_date >= '2025-11-01'")
+    typed.build_facts(orders.where("business_date < '2025-11-03'"), branches, with_updated_at=True).write.partitionBy(
+        "business_date").parquet(store)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def seen(price):
+        read.add(1)
+        return price
+
+    assert typed.merge_into_fact_store(spark, store, batch.withColumn("subtotal_price", seen("subtotal_price")), branches)
+    assert read.value == batch.count()
+
+
 def test_orders_after_reference_laws(spark, small_dir):
     day = typed.orders_after_reference(spark, small_dir, cursor=0)
     refs = sorted(r.order_ref for r in day.collect())
