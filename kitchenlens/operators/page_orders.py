@@ -104,6 +104,7 @@ def with_listing_position(orders: DataFrame, dims: list[str] | None = None) -> D
     block inside its account, and of each account inside ``dims``. Every window
     partition holds at most one block of pages, one account's blocks or one day's
     accounts, whatever the volume; the element's rank within its page is added last.
+    All joins are merges: a broadcast would send a side that grows with the pages through the driver.
     """
     dims = dims or []
     before = (Window.unboundedPreceding, -1)
@@ -119,14 +120,14 @@ def with_listing_position(orders: DataFrame, dims: list[str] | None = None) -> D
     in_dims = Window.partitionBy(*dims).orderBy("account_id").rowsBetween(*before)
     accounts = accounts.withColumn("_acct_off", F.coalesce(F.sum("_an").over(in_dims), F.lit(0)))
     offsets = (
-        pages.join(blocks, [*dims, "account_id", "_blk"])
-        .join(accounts, [*dims, "account_id"])
+        pages.join(blocks.hint("merge"), [*dims, "account_id", "_blk"])
+        .join(accounts.hint("merge"), [*dims, "account_id"])
         .select(*dims, "account_id", "page",
                 (F.col("_acct_off") + F.col("_blk_off") + F.col("_page_off")).alias("_offset"))
     )
     within = F.row_number().over(Window.partitionBy(*dims, "account_id", "page").orderBy("pos"))
     return (
-        orders.join(offsets, [*dims, "account_id", "page"])
+        orders.join(offsets.hint("merge"), [*dims, "account_id", "page"])
         .withColumn("position", (F.col("_offset") + within).cast("long"))
         .drop("_offset")
     )

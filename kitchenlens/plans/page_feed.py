@@ -254,7 +254,8 @@ def run_backfill(spark: SparkSession, runs: DataFrame, pages: DataFrame, out_dir
     try:
         dates = [r[0] for r in latest_runs(runs, pages).select("business_date").distinct().collect()]
         accepted = accepted_orders(outcomes)
-        summary = _dated_summary(accepted, threshold).select("business_date", *V2_COLUMNS)
+        # Kept before writing, which reads its rows several times.
+        summary = cut_lineage(_dated_summary(accepted, threshold).select("business_date", *V2_COLUMNS))
         write_dates(summary, os.path.join(out_dir, SUMMARY_TABLE), dates,
                     ["branch_code", "branch_name"], fmt)
         timed = F.col("period_minutes").isNotNull()
@@ -269,7 +270,7 @@ def run_backfill(spark: SparkSession, runs: DataFrame, pages: DataFrame, out_dir
                 *[F.col(c).alias("order_business_date" if c == "business_date" else c)
                   for c in FACT_COLUMNS],
             )
-            write_dates(detail, os.path.join(out_dir, table), dates, ["position"], fmt, True)
+            write_dates(cut_lineage(detail), os.path.join(out_dir, table), dates, ["position"], fmt, True)
         rejects = quarantine(runs, pages, zone, outcomes).withColumnRenamed("run_date", "business_date")
         write_dates(rejects.select("business_date", "run_id", "page", "pos", "reject_reason", "raw"),
                     os.path.join(out_dir, QUARANTINE_TABLE), dates, ["run_id", "page", "pos"], fmt, True)

@@ -6,7 +6,9 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from kitchenlens.operators.page_orders import with_listing_position
 from kitchenlens.plans import daily, page_feed, typed
 from kitchenlens.plans.sinks import read_dataset
 from tests.compare import normalise
@@ -29,6 +31,17 @@ def test_backfill_details_match_the_daily_listings(spark, small_dir, out_dir):
     assert normalise(written.select(*planned.columns).collect()) == normalise(planned.collect())
 
 
+def test_listing_positions_send_nothing_through_the_driver(spark, capsys):
+    orders = spark.sql("select * from values (7, 2, 0), (7, 1, 1), (7, 1, 0), (3, 1, 0) as t(account_id, page, pos)")
+    listed = with_listing_position(orders.withColumn("run_date", F.lit(DAY)), ["run_date"])
+    assert [(r.account_id, r.page, r.pos) for r in listed.orderBy("position").collect()] == [
+        (3, 1, 0), (7, 1, 0), (7, 1, 1), (7, 2, 0)]
+    capsys.readouterr()
+    listed.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def _one_day(spark, tmp, orders, last_page=1, landed_pages=1):
     start = dt.datetime(2024, 1, 16, 1, 0, 0)
     runs = runs_frame(spark, [(RUN_ID, ACCOUNT, DAY, start, start, last_page, None)])
