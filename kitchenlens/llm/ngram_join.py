@@ -32,7 +32,9 @@ from kitchenlens.session import broadcast_if_small, cut_lineage, new_output_dir,
 MAP_BITS = 28  # the bitmap of repeated shingles has 2**28 bits
 RANGES = 256
 ID_SHIFT = 24  # counts go by the upper 40 bits of a shingle
-CHUNK = 4_000_000
+CHUNK = 1_000_000  # shingles that a task sorts at once
+MAX_WORDS = 200_000  # words whose numbers a task keeps
+TEXTS = 1_000  # texts that a task holds as Python strings
 MAX_FREQUENT = 500_000  # shingles whose exact count orders the prefixes; the others count as rare
 PARITY = ("p0", "p1", "p2", "p3")  # 256 bits: whether an odd number of a set's shingles falls on each
 WIDE = 16  # the same in more detail, as 16 numbers of 64 bits
@@ -45,7 +47,7 @@ class Words(dict):
     """A 64-bit number for each word; forgets all when full."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) >= MAX_WORDS:
             self.clear()
         self[word] = number = xxhash.xxh3_64_intdigest(word)
         return number
@@ -80,7 +82,10 @@ def repeated_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
         words, held, size = Words(), [], 0
 
         def parts():
-            ids = np.sort(np.concatenate(held)) >> np.uint64(ID_SHIFT)
+            ids = np.concatenate(held)
+            held.clear()
+            ids.sort()
+            ids >>= np.uint64(ID_SHIFT)
             cuts = np.searchsorted(ids >> np.uint64(32), np.arange(RANGES + 1))
             packed = [np.diff(ids[a:b].astype("<u4"), prepend=np.uint32(0)).view("u1").reshape(-1, 4).T.tobytes()
                       for a, b in zip(cuts, cuts[1:])]
@@ -93,7 +98,7 @@ def repeated_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
                 size += len(held[-1])
                 if size > CHUNK:
                     yield parts()
-                    held, size = [], 0
+                    size = 0
         if held:
             yield parts()
 
@@ -137,7 +142,7 @@ def similar_documents(docs: DataFrame, *, width: int = 4, percent: int = 85, lea
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (bitmap, often, counts), words, seen, groups = marked.value, Words(), set(), set()
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS) for whole in batches for at in range(0, whole.num_rows, TEXTS)):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 x = shingles(text.as_py(), width, words)

@@ -243,3 +243,9 @@ def test_texts_that_mix_languages_stay(spark):
     rows += [(100 + i, " ".join([*words.values()] * i), "en") for i in range(1, 5)]  # made up: all languages in turn
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert corpus_pipeline.drop_unknown_language(spark, docs, "").count() == len(rows)
+
+
+def test_a_task_keeps_a_bounded_number_of_words():
+    words = ngram_join.Words()
+    numbers = [words[b"%d" % i] for i in range(300_000)]
+    assert len(words) <= 200_000 and words[b"0"] == numbers[0]
