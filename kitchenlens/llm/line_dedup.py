@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from kitchenlens.llm.batches import few_rows
 from kitchenlens.llm.columns import free_name
 from kitchenlens.session import cut_lineage, ship_package
 
@@ -145,7 +146,7 @@ def drop_repeated_lines(docs: DataFrame, *, least_chars: int = 40, least_docs: i
     known = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_DOCUMENT))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             own = [{h for h in line_hashes(x.as_py(), least_chars)[1] if h} for x in batch.column("text")]
             first, second = halves([h for doc in own for h in doc])
             ids = np.repeat(batch.column("doc").to_numpy(), [len(x) for x in own])
@@ -168,7 +169,7 @@ def drop_repeated_lines(docs: DataFrame, *, least_chars: int = 40, least_docs: i
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready = {row.shard: Shard(row) for row in index.value}
-        for batch in batches:
+        for batch in few_rows(batches):
             split = [line_hashes(x.as_py(), least_chars) for x in batch.column("text")]
             first, second = halves([h for _, hashes in split for h in hashes if h])
             ids = np.repeat(batch.column(doc).to_numpy(), [sum(h is not None for h in x) for _, x in split])
@@ -217,7 +218,7 @@ def _drop_routed(docs: DataFrame, lines: DataFrame, arrays: DataFrame, shards: i
                                                      [doc_key, "first", "second"])
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             split = []
             for text, gone in zip(batch.column("text"), batch.column(marked), strict=True):
                 ls, hashes = line_hashes(text.as_py(), least_chars)

@@ -176,6 +176,7 @@ def similar_documents(docs: DataFrame, *, width: int = 4, percent: int = 85, lea
     (sets_of(docs).mapInArrow(prepare, "doc_id bigint, n bigint, set_id bigint, group bigint, prefix array<bigint>, "
                                        "text string, " + ", ".join(f"{p} bigint" for p in OF_SET) + ", wide array<bigint>")
      .write.parquet(f"{path}/documents"))
+    marked.unpersist()  # the joins need the memory
     table = spark.read.parquet(f"{path}/documents")
     members = table.where("set_id is not null").select("group", "set_id", "n", *OF_SET).distinct()
     texts = table.where("text is not null").groupBy("set_id").agg(F.first("text").alias("text"))

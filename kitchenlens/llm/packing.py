@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from kitchenlens.llm.vocabulary import SPLIT_PATTERN, byte_characters
 from kitchenlens.session import ship_package
 
+BATCH_PIECES = 1024  # pieces that a task hands on at once; none is longer than a window
 PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
 
@@ -120,8 +121,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, window: int = 1024,
         def balanced():
             return rows(fit_windows([len(x[2]) // 4 for x in waiting], window), waiting)
 
+        out: list[tuple] = []
         for batch in batches:
-            out: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 ids = encode(text.as_py() or "").astype("<u4").tobytes()
                 ids += end_id.to_bytes(4, "little")
@@ -138,18 +139,21 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, window: int = 1024,
                     out += balanced()
                     waiting.clear()
                     held = 0
-            yield from as_batches(out)
-        yield from as_batches(list(balanced()))
+                if len(out) >= BATCH_PIECES:
+                    yield from as_batches(out)
+                    out.clear()
+        yield from as_batches([*out, *balanced()])
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(pack, PIECES)
 
 
 def as_batches(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-    """``rows`` as one Arrow batch, or none."""
-    if rows:
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
-        names = ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds, strict=True)], names)
+    """``rows`` as Arrow batches of at most BATCH_PIECES rows."""
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
+    names = ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
+    for at in range(0, len(rows), BATCH_PIECES):
+        columns = zip(*rows[at:at + BATCH_PIECES])
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
 def encoder(vocabulary: str) -> Callable[[str], np.ndarray]:

@@ -18,11 +18,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitchenlens.llm.batches import few_rows
 from kitchenlens.session import cut_lineage, ship_package
 
 LETTERS = re.compile(r"[^\W\d_]+")
 SLOTS = 1 << 24
-MAX_WORDS = 500_000
+MAX_WORDS = 200_000  # words whose places a task keeps
 
 
 class Machine(NamedTuple):
@@ -132,7 +133,7 @@ def score_toxicity(docs: DataFrame, machine: Machine, *, threshold: float = 0.7)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = Terms(machine.slots)
-        for batch in batches:
+        for batch in few_rows(batches):
             scores = [machine.score(sorted({*map(place.__getitem__, LETTERS.findall((x.as_py() or "").lower()))} - {-1}))
                       for x in batch.column("text")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],

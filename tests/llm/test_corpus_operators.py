@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import os
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kitchenlens.llm import byte_bpe, cover_tree_search, language, line_dedup, ngram_join, packing
 from kitchenlens.llm import permutation_index, token_counts, toxicity, web_archives
+from kitchenlens.llm.batches import few_rows
 
 SCHEMA = "doc_id long, text string, lang string, n_lines string"
 WORDS = [f"word{i}" for i in range(60)]
@@ -212,6 +215,23 @@ def test_extra_columns_and_number_signs_stay(spark):
     assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "en"}
 
 
+def test_packing_hands_on_few_pieces_at_once(spark, monkeypatch):
+    """A task's memory doesn't grow with the texts that Spark hands it at once."""
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    table = SimpleNamespace(sparkSession=spark, select=lambda *_: table, mapInArrow=lambda task, _: task)
+    task = packing.pack_documents(table, vocabulary("byte_bpe_50k.json"))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(3000)), "text": [" ".join(WORDS)] * 3000})
+    packed = list(task(iter([batch])))
+    assert sorted(i for b in packed for i in b.column("doc_id").to_pylist()) == list(range(3000))
+    assert max(b.num_rows for b in packed) <= 3000 // 2
+
+
+def test_few_rows_keeps_every_row_in_order():
+    batches = [pa.RecordBatch.from_pydict({"x": list(range(a, b))}) for a, b in ((0, 7), (7, 7), (7, 10))]
+    parts = [b.column("x").to_pylist() for b in few_rows(iter(batches), rows=3)]
+    assert parts == [[0, 1, 2], [3, 4, 5], [6], [7, 8, 9]]
+
+
 def test_packing_takes_a_million_blanks(spark):
     from tokenizers import Tokenizer
 
